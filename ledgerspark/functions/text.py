@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's Python functions to executors by value, so the package
+# need not be installed on every worker.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def normalize_key(c: Column | str) -> Column:
     """Trim leading and trailing white space (Unicode-aware) and upper-case."""
