@@ -79,8 +79,9 @@ class LaborLedger:
         numbered.select(*APPENDED_COLUMNS).write.parquet(tmp)
         written = self.spark.read.parquet(tmp)
         if written.limit(1).count() == 0:
+            schema = written.select(*APPENDED_COLUMNS).schema
             fs.delete_own(self.spark, tmp)
-            return None, written.select(*APPENDED_COLUMNS)
+            return None, self.spark.createDataFrame([], schema)
         if not fs.rename(self.spark, tmp, f"{self.root}/appends/{k}"):
             raise RuntimeError(f"append {k} already exists; another writer is active")
         return k, self.spark.read.parquet(f"{self.root}/appends/{k}").select(*APPENDED_COLUMNS)
