@@ -11,7 +11,7 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def iso_date(c: Column | str) -> Column:
     """The date a YYYY-MM-DD text names, or null for anything else."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def iso_month(c: Column | str) -> Column:
