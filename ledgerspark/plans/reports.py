@@ -94,6 +94,11 @@ def report_variance_by_department(spark: SparkSession, tables_dir: str) -> DataF
     return reports.report_variance_by_department(Tables.read(spark, tables_dir))
 
 
+def funding_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each funded project's funding used by its labor."""
+    return reports.funding_utilization(Tables.read(spark, tables_dir))
+
+
 def idle_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projects with no labor."""
     return reports.idle_projects(Tables.read(spark, tables_dir))
