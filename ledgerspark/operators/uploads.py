@@ -149,7 +149,8 @@ v AS (SELECT DISTINCT batch_id, line_no FROM ({LOAD_LABOR_UPLOAD_SQL}))
 SELECT d.batch_id, CAST(SUM(d.deliveries) AS BIGINT) AS deliveries, COUNT(*) AS lines,
        CAST(COUNT_IF(d.deliveries > 1) AS BIGINT) AS redelivered_lines,
        CAST(COUNT_IF(v.line_no IS NOT NULL) AS BIGINT) AS valid_lines,
-       MIN(d.first_at) AS first_received_at, MAX(d.last_at) AS last_received_at,
+       CAST(timezone('UTC', MIN(d.first_at)) AS TIMESTAMP) AS first_received_at,
+       CAST(timezone('UTC', MAX(d.last_at)) AS TIMESTAMP) AS last_received_at,
        MAX(d.line_no) AS max_line_no
 FROM d LEFT JOIN v ON d.batch_id = v.batch_id AND d.line_no = v.line_no
 GROUP BY d.batch_id

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.operators import reports, uploads
+from ledgerspark.operators import checks, reports, uploads
 from ledgerspark.plans import ledger, store
 from ledgerspark.schema import Tables, read_uploads
 from ledgerspark.session import new_run_dir
@@ -97,3 +97,82 @@ def merge_project_rollup(spark: SparkSession, tables_dir: str,
     append_no, appended = book.append(valid)
     rollup.merge(append_no, appended, t.employees)
     return rollup.read()
+
+
+# Reference SQL for DuckDB over the same input tables: what each job reports.
+
+_COUNTS_SQL = """
+    SELECT 'projects' AS table_name, 1 AS position, COUNT(*) AS row_count FROM projects
+    UNION ALL SELECT 'employees', 2, COUNT(*) FROM employees
+    UNION ALL SELECT 'funding_agreements', 3, COUNT(*) FROM funding_agreements
+    UNION ALL SELECT 'labor', 4, COUNT(*) FROM labor"""
+
+READINESS_CHECK_SQL = f"""
+SELECT table_name, TRUE AS present, row_count, BOOL_AND(row_count > 0) OVER () AS ready
+FROM ({_COUNTS_SQL})
+ORDER BY CASE table_name WHEN 'projects' THEN 1 WHEN 'employees' THEN 2 WHEN 'labor' THEN 3
+         ELSE 4 END
+"""
+
+PUBLISH_SNAPSHOT_SQL = f"""
+WITH v AS ({checks.VALIDATE_TABLES_SQL}),
+n AS ({_COUNTS_SQL})
+SELECT n.table_name, n.row_count AS input_rows,
+       CAST(COUNT(v.table_name) AS BIGINT) AS violation_rows,
+       (SELECT COUNT(*) FROM v) = 0 AS published
+FROM n LEFT JOIN v ON v.table_name = n.table_name
+GROUP BY n.table_name, n.position, n.row_count ORDER BY n.position
+"""
+
+_OUTCOME_SQL = f"""
+    SELECT (SELECT COUNT(*) FROM ({checks.VALIDATE_TABLES_SQL})) AS violations,
+           CAST((SELECT SUM(row_count) FROM ({_COUNTS_SQL})) AS BIGINT) AS total_rows"""
+
+_GROUPS_SQL = "(SELECT COUNT(*) FROM (SELECT DISTINCT {cols} FROM {source}))"
+
+REBUILD_AND_RECONCILE_SQL = f"""
+WITH o AS ({_OUTCOME_SQL})
+SELECT 'violations' AS output, TRUE AS written, violations AS row_count FROM o
+UNION ALL
+SELECT 'snapshot', violations = 0, CASE WHEN violations = 0 THEN total_rows END FROM o
+UNION ALL
+SELECT 'reconciliation_summary', violations = 0,
+       CASE WHEN violations = 0 THEN (SELECT COUNT(*) FROM projects) END FROM o
+UNION ALL
+SELECT 'dashboard', violations = 0,
+       CASE WHEN violations = 0 THEN {_GROUPS_SQL.format(cols='department', source='projects')}
+       END FROM o
+"""
+
+REFRESH_AND_ANALYZE_SQL = f"""
+WITH o AS ({_OUTCOME_SQL})
+SELECT 'violations' AS output, TRUE AS written, violations AS row_count FROM o
+UNION ALL
+SELECT 'snapshot', violations = 0, CASE WHEN violations = 0 THEN total_rows END FROM o
+UNION ALL
+SELECT 'missing_funding_projects', violations = 0,
+       CASE WHEN violations = 0 THEN (SELECT COUNT(*) FROM projects AS p WHERE NOT EXISTS
+            (SELECT 1 FROM funding_agreements AS f WHERE f.project_id = p.project_id)) END
+FROM o
+UNION ALL
+SELECT 'employee_labor_costs', violations = 0,
+       CASE WHEN violations = 0 THEN {_GROUPS_SQL.format(
+           cols='e.employee_id, e.employee_name, e.department',
+           source='labor AS l JOIN employees AS e ON l.employee_id = e.employee_id')} END
+FROM o
+UNION ALL
+SELECT 'department_summary', violations = 0,
+       CASE WHEN violations = 0 THEN {_GROUPS_SQL.format(cols='department', source='projects')}
+       END FROM o
+"""
+
+EXPORT_REPORT_CSV_SQL = f"""
+SELECT NULLIF(project_id, '') AS project_id, NULLIF(project_name, '') AS project_name,
+       NULLIF(department, '') AS department, NULLIF(status, '') AS status,
+       CAST(budget AS VARCHAR) AS budget, CAST(funding_amount AS VARCHAR) AS funding_amount,
+       CAST(labor_hours AS VARCHAR) AS labor_hours, CAST(labor_cost AS VARCHAR) AS labor_cost,
+       CAST(funding_gap AS VARCHAR) AS funding_gap, funding_status
+FROM ({reports.PROJECT_RECONCILIATION_SQL})
+"""
+
+AD_HOC_SQL_SQL = DEFAULT_STATEMENT
