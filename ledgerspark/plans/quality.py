@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import analytics, checks, quality
 from ledgerspark.schema import Tables
@@ -39,16 +40,18 @@ def quarantine_labor_rows(spark: SparkSession, tables_dir: str,
     """Split labor into a quarantine table and a clean labor table.
 
     Both are written under ``out_dir`` (a fresh folder under the work root by
-    default); the quarantined entries are returned as read back.
+    default) from one computation of the rule breaks; the quarantined entries
+    are returned as read back.
     """
     t = Tables.read(spark, tables_dir)
     out_dir = out_dir or new_run_dir(spark, "quarantine")
-    rows = quality.labor_rule_breaks(t)
-    rows.write.mode("errorifexists").parquet(f"{out_dir}/_all")
-    flagged = spark.read.parquet(f"{out_dir}/_all")
-    flagged.where("size(reasons) > 0").write.parquet(f"{out_dir}/quarantine")
-    (flagged.where("size(reasons) = 0").drop("reasons", "copies")
-     .write.parquet(f"{out_dir}/labor_clean"))
+    rows = quality.labor_rule_breaks(t).persist()
+    try:
+        rows.where(F.size("reasons") > 0).write.parquet(f"{out_dir}/quarantine")
+        (rows.where(F.size("reasons") == 0).drop("reasons", "copies")
+         .write.parquet(f"{out_dir}/labor_clean"))
+    finally:
+        rows.unpersist()
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
