@@ -27,6 +27,39 @@ def employee_rates(employees: DataFrame) -> DataFrame:
                  F.sum("hourly_rate").alias("rate_total")))
 
 
+# Bytes a per-employee rate row takes besides its id: row header, listing
+# count, rate total and the broadcast hash table's per-entry overhead.
+_RATE_ROW_BYTES = 64
+
+
+def _byte_size(text: str) -> int:
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+             "g": 1 << 30, "gb": 1 << 30}
+    text = text.strip().lower()
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix):
+            return int(float(text[: -len(suffix)]) * units[suffix])
+    return int(text)
+
+
+def rates_fit_broadcast(employees: DataFrame) -> bool:
+    """Whether the per-employee rate table provably fits the broadcast limit.
+
+    One aggregate over the employees table gives its row count and longest
+    id; their product with a fixed per-row width bounds the rate table, which
+    has at most one row per employees row. The limit is the session's
+    ``spark.sql.autoBroadcastJoinThreshold`` (broadcasts off when negative).
+    """
+    spark = employees.sparkSession
+    limit = _byte_size(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
+    if limit < 0:
+        return False
+    rows, longest = employees.agg(F.count(F.lit(1)),
+                                  F.coalesce(F.max(F.octet_length("employee_id")), F.lit(0))
+                                  ).first()
+    return rows * (longest + _RATE_ROW_BYTES) <= limit
+
+
 def labor_totals(labor: DataFrame, employees: DataFrame, keys: list[str],
                  matched_only: bool = False) -> DataFrame:
     """Aggregate labor to ``keys`` with exact hours and cost.
@@ -36,12 +69,25 @@ def labor_totals(labor: DataFrame, employees: DataFrame, keys: list[str],
     pairs) and ``labor_cost`` (hours times rate over pairs, nulls skipped).
     With ``matched_only`` labor whose employee is unknown drops out, as in an
     inner join; otherwise it is kept once at no cost, as in a left join.
+
+    When the rate table provably fits the broadcast limit, every labor row
+    meets its rate in a map-side hash join and labor is shuffled once, as
+    partial aggregates per key. Otherwise labor is first reduced per (key,
+    employee) and only those partial totals meet the rates.
     """
+    how = "inner" if matched_only else "left"
+    listings = F.coalesce(F.col("listings"), F.lit(1))
+    if rates_fit_broadcast(employees):
+        rated = labor.join(F.broadcast(employee_rates(employees)), "employee_id", how)
+        return (rated.groupBy(*keys)
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     F.sum(listings).alias("pairs"),
+                     F.sum("hours").cast(HOURS_TOTAL).alias("hours"),
+                     F.sum(F.col("hours") * listings).cast(HOURS_TOTAL).alias("pair_hours"),
+                     F.sum(cost("hours", "rate_total")).cast(COST_TOTAL).alias("labor_cost")))
     per_employee = (labor.groupBy(*keys, "employee_id")
                     .agg(F.count(F.lit(1)).alias("rows"), F.sum("hours").alias("hours")))
-    joined = per_employee.join(employee_rates(employees), "employee_id",
-                               "inner" if matched_only else "left")
-    listings = F.coalesce(F.col("listings"), F.lit(1))
+    joined = per_employee.join(employee_rates(employees), "employee_id", how)
     return (joined.groupBy(*keys)
             .agg(F.sum("rows").alias("rows"),
                  F.sum(F.col("rows") * listings).alias("pairs"),

@@ -81,6 +81,13 @@ class SnapshotStore:
         paths = {t: (self.table_path(n, t) if n is not None else None) for t in STORE_TABLES}
         return readiness(self.spark, paths)
 
+    def create_tables(self) -> int:
+        """Publish four empty tables if the store has no snapshot; keep any existing one."""
+        current = self.current()
+        if current is not None:
+            return current
+        return self.publish(empty_tables(self.spark)).snapshot
+
     def publish(self, tables: Tables) -> PublishResult:
         """Stage, validate and (if clean) publish the tables as a new snapshot."""
         numbers = self._numbers()

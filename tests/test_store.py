@@ -152,3 +152,12 @@ def test_export_report_csv_round_trip(spark, scratch):
     first = back.first()
     assert first["project_id"] == sorted(r[0] for r in t.projects.select("project_id").collect())[0]
     assert D(first["labor_cost"]) >= 0
+
+
+def test_create_tables_keeps_existing_snapshot(spark, scratch):
+    s = store.SnapshotStore(spark, f"{scratch}/store")
+    first = s.create_tables()
+    assert s.tables().labor.count() == 0
+    assert s.create_tables() == first
+    published = s.publish(load(spark, f"{scratch}/in"))
+    assert s.create_tables() == published.snapshot
