@@ -86,10 +86,14 @@ class SnapshotStore:
         current = self.current()
         if current is not None:
             return current
-        return self.publish(empty_tables(self.spark)).snapshot
+        return self.publish(empty_tables(self.spark), load="create").snapshot
 
-    def publish(self, tables: Tables) -> PublishResult:
-        """Stage, validate and (if clean) publish the tables as a new snapshot."""
+    def publish(self, tables: Tables, load: str = "load") -> PublishResult:
+        """Stage, validate and (if clean) publish the tables as a new snapshot.
+
+        ``load`` names the kind of load (initialize, refresh, rebuild) in the
+        snapshot's marker.
+        """
         numbers = self._numbers()
         n = (numbers[-1] + 1) if numbers else 1
         previous = self.current()
@@ -113,7 +117,8 @@ class SnapshotStore:
         if previous is not None:
             highest = max(highest, self.marker(previous).get("max_labor_id", 0))
         fs.write_text(self.spark, f"{self.root}/snapshots/{n}/{MARKER}",
-                      json.dumps({"rows": counts, "max_labor_id": int(highest)}))
+                      json.dumps({"rows": counts, "max_labor_id": int(highest),
+                                  "load": load}))
         result.published = True
         return result
 
@@ -157,7 +162,7 @@ def rebuild_and_reconcile(spark: SparkSession, tables: Tables, store_root: str,
     snapshot was published.
     """
     store = SnapshotStore(spark, store_root)
-    result = store.publish(tables)
+    result = store.publish(tables, load="rebuild")
     outputs = [("violations", True, result.violations)]
     if not result.published:
         outputs += [("snapshot", False, None), ("reconciliation_summary", False, None),
@@ -186,8 +191,8 @@ def refresh_and_analyze(spark: SparkSession, tables: Tables, store_root: str,
     the input disappear and an empty input table loads any number of times.
     """
     store = SnapshotStore(spark, store_root)
-    store.readiness().collect()
-    result = store.publish(tables)
+    ready = all(r["ready"] for r in store.readiness().collect())
+    result = store.publish(tables, load="refresh" if ready else "initialize")
     outputs = [("violations", True, result.violations)]
     names = ["missing_funding_projects", "employee_labor_costs", "department_summary"]
     if not result.published:
