@@ -26,7 +26,8 @@ def publish_snapshot(spark: SparkSession, tables_dir: str,
                      store_root: str | None = None) -> DataFrame:
     """Stage, validate and publish the four tables as one snapshot."""
     store_root = store_root or new_run_dir(spark, "store")
-    result = store.SnapshotStore(spark, store_root).publish(Tables.read(spark, tables_dir))
+    tables = Tables.read(spark, tables_dir, strict=True)
+    result = store.SnapshotStore(spark, store_root).publish(tables)
     return store.publish_summary(spark, result)
 
 
@@ -41,7 +42,7 @@ def rebuild_and_reconcile(spark: SparkSession, tables_dir: str,
                           work_dir: str | None = None) -> DataFrame:
     """Rebuild the store from the inputs and export the reconciliation reports."""
     work_dir = work_dir or new_run_dir(spark, "rebuild")
-    return store.rebuild_and_reconcile(spark, Tables.read(spark, tables_dir),
+    return store.rebuild_and_reconcile(spark, Tables.read(spark, tables_dir, strict=True),
                                        f"{work_dir}/store", f"{work_dir}/output")
 
 
@@ -49,7 +50,7 @@ def refresh_and_analyze(spark: SparkSession, tables_dir: str,
                         work_dir: str | None = None) -> DataFrame:
     """Initialize or refresh the store and export the analysis reports."""
     work_dir = work_dir or new_run_dir(spark, "refresh")
-    return store.refresh_and_analyze(spark, Tables.read(spark, tables_dir),
+    return store.refresh_and_analyze(spark, Tables.read(spark, tables_dir, strict=True),
                                      f"{work_dir}/store", f"{work_dir}/output")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import checks, reports
-from ledgerspark.schema import STORE_TABLES, TABLE_SCHEMAS, Tables, conform
+from ledgerspark.schema import STORE_TABLES, TABLE_SCHEMAS, Tables, conform, read_table
 from ledgerspark.sources import fs
 from ledgerspark.sources.csv import write_single_csv
 
@@ -72,8 +72,8 @@ class SnapshotStore:
         n = self.current()
         if n is None:
             return None
-        return Tables(**{t: conform(self.spark.read.parquet(self.table_path(n, t)),
-                                    TABLE_SCHEMAS[t]) for t in STORE_TABLES})
+        return Tables(**{t: read_table(self.spark, self.table_path(n, t), TABLE_SCHEMAS[t])
+                         for t in STORE_TABLES})
 
     def readiness(self) -> DataFrame:
         """Whether all four tables are published and each holds a row."""
@@ -99,8 +99,8 @@ class SnapshotStore:
         previous = self.current()
         for table, df in tables.as_dict().items():
             conform(df, TABLE_SCHEMAS[table]).write.parquet(self.table_path(n, table))
-        staged = Tables(**{t: conform(self.spark.read.parquet(self.table_path(n, t)),
-                                      TABLE_SCHEMAS[t]) for t in STORE_TABLES})
+        staged = Tables(**{t: read_table(self.spark, self.table_path(n, t), TABLE_SCHEMAS[t])
+                           for t in STORE_TABLES})
         violations_path = f"{self.root}/violations/{n}"
         checks.validate_tables(staged).write.parquet(violations_path)
         found = self.spark.read.parquet(violations_path)

@@ -95,8 +95,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return conform(spark.read.parquet(path), schema)
+def read_table(spark: SparkSession, path: str, schema: T.StructType,
+               strict: bool = False) -> DataFrame:
+    """Read a Parquet table in the fixed schema.
+
+    By default the schema is declared to the reader, which then skips schema
+    discovery and reads only the columns a query uses. ``strict`` reads the
+    file's own schema first and binds it by name, so a missing column fails
+    at once; loads use it before anything is published.
+    """
+    if strict:
+        return conform(spark.read.parquet(path), schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -109,11 +119,11 @@ class Tables:
     funding_agreements: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Tables":
-        """Read ``<folder>/<table>.parquet`` for the four tables."""
+    def read(cls, spark: SparkSession, folder: str, strict: bool = False) -> "Tables":
+        """Read ``<folder>/<table>.parquet`` for the four tables (see ``read_table``)."""
         folder = folder.rstrip("/")
         return cls(**{
-            name: read_table(spark, f"{folder}/{name}.parquet", schema)
+            name: read_table(spark, f"{folder}/{name}.parquet", schema, strict)
             for name, schema in TABLE_SCHEMAS.items()
         })
 

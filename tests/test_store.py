@@ -161,3 +161,18 @@ def test_create_tables_keeps_existing_snapshot(spark, scratch):
     assert s.create_tables() == first
     published = s.publish(load(spark, f"{scratch}/in"))
     assert s.create_tables() == published.snapshot
+
+
+def test_strict_read_fails_on_missing_column(spark, scratch):
+    import pytest
+
+    from ledgerspark.schema import Tables as T
+    folder = data_dir("sf0.001")
+    target = f"{scratch}/tables"
+    for name in ("projects", "employees", "funding_agreements", "labor"):
+        df = spark.read.parquet(f"{folder}/{name}.parquet")
+        if name == "labor":
+            df = df.drop("notes")
+        df.write.parquet(f"{target}/{name}.parquet")
+    with pytest.raises(ValueError, match="notes"):
+        T.read(spark, target, strict=True)
