@@ -94,8 +94,10 @@ class SnapshotStore:
         ``load`` names the kind of load (initialize, refresh, rebuild) in the
         snapshot's marker.
         """
-        numbers = self._numbers()
-        n = (numbers[-1] + 1) if numbers else 1
+        used = self._numbers() + [int(v) for v in
+                                  fs.list_names(self.spark, f"{self.root}/violations")
+                                  if v.isdigit()]
+        n = max(used) + 1 if used else 1
         previous = self.current()
         for table, df in tables.as_dict().items():
             conform(df, TABLE_SCHEMAS[table]).write.parquet(self.table_path(n, table))

@@ -176,3 +176,13 @@ def test_strict_read_fails_on_missing_column(spark, scratch):
         df.write.parquet(f"{target}/{name}.parquet")
     with pytest.raises(ValueError, match="notes"):
         T.read(spark, target, strict=True)
+
+
+def test_two_failed_loads_then_a_good_one(spark, scratch):
+    s = store.SnapshotStore(spark, f"{scratch}/store")
+    bad = load(spark, f"{scratch}/bad", labor=EDGE["labor"] + "X-9,W-1,2025-01-01,1,\n")
+    first, second = s.publish(bad), s.publish(bad)
+    assert not first.published and not second.published
+    assert second.snapshot > first.snapshot and s.current() is None
+    good = s.publish(load(spark, f"{scratch}/good"))
+    assert good.published and s.current() == good.snapshot
