@@ -124,7 +124,11 @@ class ProjectRollup:
         return self.spark.read.parquet(f"{self.root}/versions/{self.current()}")
 
     def _publish(self, df: DataFrame, merged: list[int]) -> None:
-        v = (self.current() or 0) + 1 if self.current() is not None else 0
+        # Number past every folder, marked or not: a run that stopped before
+        # writing its marker left a folder that no reader will ever use.
+        existing = [int(n) for n in fs.list_names(self.spark, f"{self.root}/versions")
+                    if n.isdigit()]
+        v = max(existing) + 1 if existing else 0
         path = f"{self.root}/versions/{v}"
         df.write.parquet(path)
         fs.write_text(self.spark, f"{path}/{self.MARKER}", json.dumps({"merged": merged}))

@@ -186,3 +186,14 @@ def test_two_failed_loads_then_a_good_one(spark, scratch):
     assert second.snapshot > first.snapshot and s.current() is None
     good = s.publish(load(spark, f"{scratch}/good"))
     assert good.published and s.current() == good.snapshot
+
+
+def test_rollup_skips_a_version_left_without_marker(spark, scratch):
+    import os
+    folder = data_dir("sf0.001")
+    t = Tables.read(spark, folder)
+    rollup = ledger.ProjectRollup(spark, f"{scratch}/rollup")
+    # A run that stopped after writing version 0 but before marking it.
+    os.makedirs(f"{scratch}/rollup/versions/0")
+    rollup.initialize(t.labor, t.employees)
+    assert rollup.current() == 1 and rollup.read().count() > 0
