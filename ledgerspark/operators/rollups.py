@@ -1,10 +1,11 @@
 """Labor and funding rollups that the reports share.
 
 Labor is the fact table and can be skewed (one project may hold a large
-share of all entries). Every rollup therefore aggregates labor to the grain it
-needs *before* joining dimensions: the partial (map-side) aggregation turns a
-hot key into one row per task, so no task receives a hot key's raw rows, and
-the join sees one row per (key, employee) instead of one per entry.
+share of all entries), so no rollup shuffles raw labor rows by a key. Labor
+meets employee rates either in a map-side broadcast join, when the rate table
+provably fits the broadcast limit, or after it has been reduced per (key,
+employee) by partial aggregation; either way the only shuffle of labor is of
+partial aggregates, so a hot key becomes one row per task.
 
 Employees may list an id more than once. Pairing a labor row with every
 listing is equivalent to multiplying its hours by the number of listings and
