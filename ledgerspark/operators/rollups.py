@@ -116,9 +116,13 @@ def funding_by_project(funding: DataFrame) -> DataFrame:
 
 
 def project_labor_cost(labor: DataFrame, employees: DataFrame) -> DataFrame:
-    """Exact labor cost per project over matched employees only."""
-    return (labor_totals(labor, employees, ["project_id"], matched_only=True)
-            .select("project_id", "labor_cost"))
+    """Exact labor cost per project over matched employees only.
+
+    Labor of an unknown employee adds no cost whether it is dropped or kept
+    without a rate, so this uses the same rollup as ``labor_by_project``, and
+    a query combining both computes the labor aggregation once.
+    """
+    return labor_totals(labor, employees, ["project_id"]).select("project_id", "labor_cost")
 
 
 LABOR_BY_PROJECT_SQL = """
