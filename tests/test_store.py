@@ -197,3 +197,28 @@ def test_rollup_skips_a_version_left_without_marker(spark, scratch):
     os.makedirs(f"{scratch}/rollup/versions/0")
     rollup.initialize(t.labor, t.employees)
     assert rollup.current() == 1 and rollup.read().count() > 0
+
+
+def test_empty_report_exports_header_only(spark, scratch):
+    from ledgerspark.sources.csv import write_single_csv
+    t = load(spark, f"{scratch}/in")
+    empty = t.projects.where("1 = 0").select("project_id", "budget")
+    assert write_single_csv(empty, f"{scratch}/out/empty.csv") == 0
+    with open(f"{scratch}/out/empty.csv", encoding="utf-8") as fh:
+        assert fh.read().strip() == "project_id,budget"
+
+
+def test_report_as_csv_parts_keeps_order(spark, scratch):
+    from ledgerspark.operators import reports
+    from ledgerspark.sources.csv import write_csv_parts
+    folder = data_dir("sf0.001")
+    t = Tables.read(spark, folder)
+    write_csv_parts(reports.project_reconciliation(t), f"{scratch}/parts")
+    back = spark.read.options(**READ_OPTIONS).csv(f"{scratch}/parts")
+    from pyspark.sql import functions as F
+    ids = [r["project_id"] for r in
+           back.select("project_id", "_metadata.file_name",
+                       F.monotonically_increasing_id().alias("position"))
+           .orderBy("file_name", "position").collect()]
+    assert len(ids) == t.projects.count()
+    assert ids == sorted(ids)
