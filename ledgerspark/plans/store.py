@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import checks, reports
 from ledgerspark.schema import STORE_TABLES, TABLE_SCHEMAS, Tables, conform, read_table
 from ledgerspark.sources import fs
-from ledgerspark.sources.csv import write_single_csv
+from ledgerspark.sources.csv import read_csv_tables, write_single_csv
 
 MARKER = "_PUBLISHED"
 
@@ -75,6 +75,11 @@ class SnapshotStore:
         return Tables(**{t: read_table(self.spark, self.table_path(n, t), TABLE_SCHEMAS[t])
                          for t in STORE_TABLES})
 
+    def highest_labor_id(self) -> int:
+        """The highest labor_id any published snapshot has issued (0 if none)."""
+        n = self.current()
+        return int(self.marker(n).get("max_labor_id", 0)) if n is not None else 0
+
     def readiness(self) -> DataFrame:
         """Whether all four tables are published and each holds a row."""
         n = self.current()
@@ -116,7 +121,9 @@ class SnapshotStore:
             fs.delete_own(self.spark, f"{self.root}/snapshots/{n}")
             return result
         highest = staged.labor.agg(F.max("labor_id")).first()[0] or 0
-        if previous is not None:
+        if previous is not None and load != "rebuild":
+            # Numbering never goes back, even after a refresh without labor;
+            # only a rebuild, which discards the stored state, starts over.
             highest = max(highest, self.marker(previous).get("max_labor_id", 0))
         fs.write_text(self.spark, f"{self.root}/snapshots/{n}/{MARKER}",
                       json.dumps({"rows": counts, "max_labor_id": int(highest),
@@ -213,6 +220,31 @@ def refresh_and_analyze(spark: SparkSession, tables: Tables, store_root: str,
     return spark.createDataFrame(outputs, OUTPUT_SCHEMA)
 
 
+def rebuild_from_csv(spark: SparkSession, csv_folder: str, store_root: str,
+                     output_dir: str) -> DataFrame:
+    """Rebuild from ``<table>.csv`` files: labor is numbered afresh from 1."""
+    tables, numeric = read_csv_tables(spark, csv_folder, first_labor_id=0)
+    _reject_bad_numbers(numeric)
+    return rebuild_and_reconcile(spark, tables, store_root, output_dir)
+
+
+def refresh_from_csv(spark: SparkSession, csv_folder: str, store_root: str,
+                     output_dir: str) -> DataFrame:
+    """Refresh from ``<table>.csv`` files; labor numbering continues after the
+    highest labor_id the store has issued."""
+    first = SnapshotStore(spark, store_root).highest_labor_id()
+    tables, numeric = read_csv_tables(spark, csv_folder, first_labor_id=first)
+    _reject_bad_numbers(numeric)
+    return refresh_and_analyze(spark, tables, store_root, output_dir)
+
+
+def _reject_bad_numbers(numeric: DataFrame) -> None:
+    bad = numeric.limit(5).collect()
+    if bad:
+        shown = ", ".join(f"{r['table_name']}.{r['column_name']}={r['value']!r}" for r in bad)
+        raise ValueError(f"measures that are not numbers: {shown}")
+
+
 def ad_hoc_sql(spark: SparkSession, tables: Tables, statement: str) -> DataFrame:
     """Run a caller's SELECT over the tables, registered as temporary views."""
     for name, df in tables.as_dict().items():
@@ -226,4 +258,5 @@ def empty_tables(spark: SparkSession) -> Tables:
 
 
 __all__ = ["SnapshotStore", "PublishResult", "readiness", "publish_summary",
-           "rebuild_and_reconcile", "refresh_and_analyze", "ad_hoc_sql", "empty_tables"]
+           "rebuild_and_reconcile", "refresh_and_analyze", "rebuild_from_csv",
+           "refresh_from_csv", "ad_hoc_sql", "empty_tables"]

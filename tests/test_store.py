@@ -222,3 +222,34 @@ def test_report_as_csv_parts_keeps_order(spark, scratch):
            .orderBy("file_name", "position").collect()]
     assert len(ids) == t.projects.count()
     assert ids == sorted(ids)
+
+
+def test_csv_refresh_continues_numbering_and_rebuild_restarts(spark, scratch):
+    folder = write_csv_tables(f"{scratch}/csv", EDGE)
+    root, out = f"{scratch}/store", f"{scratch}/out"
+    s = store.SnapshotStore(spark, root)
+
+    def ids():
+        return sorted(r["labor_id"] for r in s.tables().labor.collect())
+
+    def summary():
+        with open(f"{out}/reconciliation_summary.csv", encoding="utf-8") as fh:
+            return fh.read()
+
+    store.rebuild_from_csv(spark, folder, root, out)
+    assert ids() == [1, 2, 3, 4, 5]
+    first = summary()
+    store.refresh_from_csv(spark, folder, root, out)
+    assert ids() == [6, 7, 8, 9, 10]
+    store.rebuild_from_csv(spark, folder, root, out)
+    assert ids() == [1, 2, 3, 4, 5] and summary() == first
+    store.refresh_from_csv(spark, folder, root, out)
+    assert ids() == [6, 7, 8, 9, 10]
+
+
+def test_csv_pipeline_rejects_bad_numbers(spark, scratch):
+    import pytest
+    labor = EDGE["labor"] + "X-1,W-1,2025-02-03,abc,\n"
+    folder = write_csv_tables(f"{scratch}/csv", EDGE, labor=labor)
+    with pytest.raises(ValueError, match="abc"):
+        store.rebuild_from_csv(spark, folder, f"{scratch}/store", f"{scratch}/out")
