@@ -128,7 +128,8 @@ def project_labor_cost(labor: DataFrame, employees: DataFrame) -> DataFrame:
 LABOR_BY_PROJECT_SQL = """
 SELECT l.project_id,
        CAST(ROUND(SUM(l.hours), 2) AS DECIMAL(38,2)) AS labor_hours,
-       CAST(ROUND(SUM(CAST(l.hours AS DECIMAL(24,6)) * e.hourly_rate), 2) AS DECIMAL(38,2)) AS labor_cost
+       CAST(ROUND(SUM(CAST(l.hours AS DECIMAL(24,6)) * e.hourly_rate), 2) AS DECIMAL(38,2))
+           AS labor_cost
 FROM labor AS l LEFT JOIN employees AS e ON l.employee_id = e.employee_id
 GROUP BY l.project_id
 """

@@ -78,7 +78,8 @@ def test_audit_sample_is_repeatable_and_near_one_percent(odd, labor_rows):
     for p in odd.projects.collect():
         if p["department"] is not None:
             cur = smallest.get(p["project_id"])
-            smallest[p["project_id"]] = p["department"] if cur is None else min(cur, p["department"])
+            dept = p["department"]
+            smallest[p["project_id"]] = dept if cur is None else min(cur, dept)
     for r in first:
         assert r["department"] == smallest.get(r["project_id"])
 
