@@ -15,6 +15,8 @@ per id; joins against that side can never multiply rows.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ def employee_rates(employees: DataFrame) -> DataFrame:
 # Bytes a per-employee rate row takes besides its id: row header, listing
 # count, rate total and the broadcast hash table's per-entry overhead.
 _RATE_ROW_BYTES = 64
+# Size bounds already measured, per employees DataFrame (several rollups of
+# one report ask about the same table).
+_SIZE_BOUNDS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
 
 
 def _byte_size(text: str) -> int:
@@ -55,10 +60,14 @@ def rates_fit_broadcast(employees: DataFrame) -> bool:
     limit = _byte_size(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
     if limit < 0:
         return False
-    rows, longest = employees.agg(F.count(F.lit(1)),
-                                  F.coalesce(F.max(F.octet_length("employee_id")), F.lit(0))
-                                  ).first()
-    return rows * (longest + _RATE_ROW_BYTES) <= limit
+    bound = _SIZE_BOUNDS.get(employees)
+    if bound is None:
+        rows, longest = employees.agg(
+            F.count(F.lit(1)), F.coalesce(F.max(F.octet_length("employee_id")), F.lit(0))
+        ).first()
+        bound = rows * (longest + _RATE_ROW_BYTES)
+        _SIZE_BOUNDS[employees] = bound
+    return bound <= limit
 
 
 def labor_totals(labor: DataFrame, employees: DataFrame, keys: list[str],
