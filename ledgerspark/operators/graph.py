@@ -1,15 +1,15 @@
-"""Clusters of projects that share staff: connected components on Spark.
-
-Projects and employees form a bipartite graph with one edge per distinct
-(project, employee) pair in labor. Every project starts labelled with its
-own id; each round sends the smallest label over the edges to the
-employees and back, then jumps each label to its own label's label, which
-halves chain lengths, so the number of rounds grows with the logarithm of a
-component's diameter rather than the diameter itself. Each round's labels
-are checkpointed to the shared checkpoint folder, which keeps the plan short
-and makes a lost executor recompute one round, not all of them. The loop
-stops when a round changes no label; the label is then the smallest project
-id of the component.
+"""Connected components on Spark, and clusters of projects that share staff.
+
+Every node starts labelled with itself. A round does three things with the
+labels of the round before: each node takes the smallest label among its
+neighbours; the node that its old label names is offered that smaller label
+too, so whole trees of nodes move at once; and every label is replaced by its
+own label's label. Together these make the number of rounds grow with the
+logarithm of a component's diameter, also on long chains numbered in an
+unfavourable order. A round's labels are checkpointed to the shared
+checkpoint folder, which keeps plans short and lets a lost executor repeat one
+round instead of all of them. The loop ends when a round changes no label; the
+label is then the smallest node of the component.
 """
 
 from __future__ import annotations
@@ -19,39 +19,54 @@ from pyspark.sql import functions as F
 
 from ledgerspark.session import work_root
 
-MAX_ROUNDS = 200
-
-
-def connected_projects(labor: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``project_id, cluster_id, cluster_size`` for every non-null labor project_id."""
-    spark = labor.sparkSession
-    work_root(spark)
-    edges = (labor.select("project_id", "employee_id")
-             .where(F.col("project_id").isNotNull() & F.col("employee_id").isNotNull())
-             .distinct().checkpoint())
-    labels = (labor.select("project_id").where(F.col("project_id").isNotNull()).distinct()
-              .withColumn("label", F.col("project_id")).checkpoint())
-    for _ in range(max_rounds):
-        to_staff = (edges.join(labels, "project_id").groupBy("employee_id")
-                    .agg(F.min("label").alias("staff_label")))
-        back = (edges.join(to_staff, "employee_id").groupBy("project_id")
-                .agg(F.min("staff_label").alias("offered")))
-        stepped = (labels.join(back, "project_id", "left")
-                   .select("project_id",
-                           F.least("label", F.coalesce("offered", "label")).alias("label")))
-        jumped = (stepped.alias("a")
-                  .join(stepped.alias("b"), F.col("a.label") == F.col("b.project_id"), "left")
-                  .select(F.col("a.project_id").alias("project_id"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label"))
-                  .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), "project_id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select("project_id", F.col("label").alias("cluster_id"), "cluster_size"))
+
+def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+    """``node, component`` for every node of an undirected edge table.
+
+    ``component`` is the smallest node reachable, itself included. Edges with
+    a null end are ignored; an edge from a node to itself makes a component of
+    one. An empty edge table gives an empty result.
+    """
+    work_root(edges.sparkSession)
+    known = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).dropna()
+    both = known.unionByName(known.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    both = both.distinct().checkpoint()
+    labels = both.groupBy("u").agg(F.min("v").alias("v")).select(
+        F.col("u").alias("node"), F.least("u", "v").alias("label")).checkpoint()
+    while True:
+        offers = (both.join(labels.select(F.col("node").alias("v"), "label"), "v")
+                  .groupBy("u").agg(F.min("label").alias("offer")))
+        offered = (labels.join(offers.withColumnRenamed("u", "node"), "node")
+                   .select("node", "label", "offer"))
+        own = offered.select("node", F.least("label", "offer").alias("label"))
+        to_label = (offered.where(F.col("offer") < F.col("label"))
+                    .select(F.col("label").alias("node"), F.col("offer").alias("label")))
+        moved = (own.unionByName(to_label).groupBy("node")
+                 .agg(F.min("label").alias("label")).checkpoint())
+        named = moved.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        new = (moved.join(named, "label").select("node", F.col("next").alias("label"))
+               .checkpoint())
+        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
+                   .where(F.col("label") != F.col("old")).limit(1).count())
+        labels = new
+        if not changed:
+            return labels.withColumnRenamed("label", "component")
+
+
+def connected_projects(labor: DataFrame) -> DataFrame:
+    """``project_id, cluster_id, cluster_size`` for every non-null labor project_id.
+
+    Projects and employees are the nodes, with one edge per distinct pair in
+    labor. Project nodes sort before employee nodes, so a cluster is named
+    after its smallest project. A project without any known employee is a
+    cluster of one.
+    """
+    project = F.concat(F.lit("0"), "project_id")
+    staff = F.coalesce(F.concat(F.lit("1"), "employee_id"), project)
+    edges = (labor.where(F.col("project_id").isNotNull())
+             .select(project.alias("a"), staff.alias("b")))
+    labels = (connected_components(edges).where(F.col("node").startswith("0"))
+              .select(F.expr("substring(node, 2)").alias("project_id"),
+                      F.expr("substring(component, 2)").alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("project_id", "cluster_id", "cluster_size")
