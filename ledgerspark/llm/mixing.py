@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from ledgerspark.llm.common import if_small, materialize
 
@@ -24,7 +25,7 @@ from ledgerspark.llm.common import if_small, materialize
 DEFAULT_POWER = 0.7
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def poisson_cdf(mean: pd.Series) -> pd.Series:
     """P(X <= k) for k = 0, 1, ... until what is left is below 1e-15."""
     out = []

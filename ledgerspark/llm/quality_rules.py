@@ -45,6 +45,9 @@ def measure_words(docs: DataFrame) -> DataFrame:
     three-word windows that occur twice or more), ``n_lines``, ``n_capitals``
     and ``n_exclamations``. Columns of these names are replaced. A null text
     has no words.
+
+    Write the result before filtering on these columns. Spark would otherwise
+    move the filter below the steps that count, and repeat them for every word.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
              "n_capitals", "n_exclamations"]
@@ -183,14 +186,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = RISK,
               error: float = ERROR) -> DataFrame:
-    """The documents that pass, with their own columns.
-
-    The measures are taken again instead of joining texts to verdicts, which
-    would shuffle the corpus.
-    """
-    labelled = labels.where(F.col("quality").isin(0, 1)).select("doc_id").distinct()
-    measured = measure_words(docs.select("doc_id", F.col(stratum), "text")).drop("text")
-    allowed = materialize(cutoffs(measured.join(labelled, "doc_id", "left_semi"), labels, stratum,
-                                  risk, error), "cutoffs")
-    packed = docs.select(F.struct("*").alias("whole"), F.col(stratum), "text")
-    return judge(measure_words(packed), allowed, stratum).where("kept").select("whole.*")
+    """The documents that pass, with their own columns."""
+    packed = docs.select(F.struct("*").alias("whole"), "doc_id", F.col(stratum), "text")
+    measured = materialize(measure_words(packed).drop("text"), "measured-documents")
+    allowed = materialize(cutoffs(measured, labels.select("doc_id", "quality"), stratum, risk,
+                                  error), "cutoffs")
+    return judge(measured, allowed, stratum).where("kept").select("whole.*")
