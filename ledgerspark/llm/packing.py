@@ -11,8 +11,7 @@ came from and where it lies in its sequence. Only the last sequence is padded.
 
 from __future__ import annotations
 
-import os
-import re
+import base64
 import zlib
 from collections.abc import Iterator
 
@@ -25,37 +24,38 @@ from ledgerspark.llm.common import if_small, materialize, tokenizer_file
 
 WINDOW = 1024
 END_TOKEN = 0
-REMEMBERED = 400_000  # words whose ids a task keeps
-# A space before a visible character always starts a new word for the tokenizer, so
-# a text cut there gives the same ids as the whole.
-WORD_START = re.compile(r" (?=\S)")
+# How the vocabulary splits a text into words before it merges bytes, and its one special token.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
 
 
-class WordIds:
-    """Token ids of texts as little-endian bytes, with a bounded memory of words."""
+class TextIds:
+    """Token ids of texts as little-endian bytes.
 
-    def __init__(self, vocabulary: str, remembered: int = REMEMBERED):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the only one it has
-        from tokenizers import Tokenizer
+    ``vocabulary`` names two files of the same tokens: ``.tiktoken`` for the
+    faster library, and ``.json`` for the one that also takes white space
+    without end, which the faster one refuses.
+    """
+
+    def __init__(self, vocabulary: str):
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.remembered, self.known = remembered, {}
+        with open(f"{vocabulary}.tiktoken", "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.fast = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks,
+                                      special_tokens=SPECIAL)
+        self.file, self.patient = f"{vocabulary}.json", None
 
-    def _bytes(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def encode(self, text: str) -> bytes:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:
+            if self.patient is None:
+                from tokenizers import Tokenizer
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > self.remembered:
-            self.known = {}
-        cut = [WORD_START.split(text) for text in texts]
-        new = list({w for _, *words in cut for w in words} - self.known.keys())
-        ids = self._bytes([words[0] for words in cut] + [" " + w for w in new])
-        self.known.update(zip(new, ids[len(cut):]))
-        return [first + b"".join(map(self.known.__getitem__, words[1:]))
-                for first, words in zip(ids, cut)]
+                self.patient = Tokenizer.from_file(self.file)
+            ids = self.patient.encode(text, add_special_tokens=False).ids
+            return np.array(ids, dtype="<u4").tobytes()
 
 
 def tokenize(docs: DataFrame, vocabulary: str, end_token: int = END_TOKEN) -> DataFrame:
@@ -68,12 +68,11 @@ def tokenize(docs: DataFrame, vocabulary: str, end_token: int = END_TOKEN) -> Da
     end = np.array([end_token], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, start = WordIds(vocabulary), 0
+        texts, start = TextIds(vocabulary), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                texts = [t or "" for t in rows.column("text").to_pylist()]
-                ids = [x + end for x in words.encode(texts)]
+                ids = [texts.encode(t or "") + end for t in rows.column("text").to_pylist()]
                 sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
                 starts = start + np.cumsum(sizes) - sizes
                 start += int(sizes.sum())
@@ -129,5 +128,5 @@ def pack(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW,
     Every token lies in exactly one piece. All sequences are full but the last.
     A null text packs as its end token alone; an empty table packs into nothing.
     """
-    path = vocabulary or tokenizer_file("byte_bpe_50k.json")
+    path = vocabulary or tokenizer_file("byte_bpe_50k")
     return cut(materialize(tokenize(docs, path, end_token), "tokenized"), window)
