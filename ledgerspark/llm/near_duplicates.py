@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,22 +45,25 @@ _FLIP = _RANDOM.integers(0, 2 ** 32, 2 * ENTRIES * VALUES, dtype=np.uint32)
 _FACTOR = _RANDOM.integers(0, 2 ** 32, 2 * ENTRIES * VALUES, dtype=np.uint32) | np.uint32(1)
 
 
+class WordHashes(dict):
+    """Hashes of words, each computed when first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
 class Shingler:
     """Sorted 64-bit hashes of a text's distinct shingles."""
 
     def __init__(self, words: int):
-        import xxhash
-
-        self.hash, self.words, self.known = xxhash.xxh3_64_intdigest, words, {}
+        self.words, self.known = words, WordHashes()
 
     def shingles(self, text: str | None) -> np.ndarray:
         words = (text or "").encode().lower().split()  # both for ASCII only
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        known = self.known
-        for word in set(words) - known.keys():
-            known[word] = self.hash(word)
-        hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+            self.known = WordHashes()
+        hashes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
         if not len(hashes):
             return hashes
         size = min(self.words, len(hashes))

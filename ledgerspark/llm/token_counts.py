@@ -142,7 +142,7 @@ class Counter:
     def _sums(self, chunk: list[list[str]]) -> list[int]:
         if len(self.known) > self.remembered:
             self.known = {}
-        new = list(set().union(*chunk) - self.known.keys())
+        new = [piece for piece in set().union(*chunk) if piece not in self.known]
         self.known.update(zip(new, self.ranks.count(new).tolist()))
         return [sum(map(self.known.__getitem__, pieces)) for pieces in chunk]
 
