@@ -138,10 +138,11 @@ def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
 
 def buckets(sets: DataFrame) -> DataFrame:
-    """``key, id, n, head``: members of buckets with company; ``head`` is the smallest member."""
+    """``key, id, head``: members of buckets with company; ``head`` is the smallest member."""
+    # Both uses of this exchange read the same columns, so Spark shuffles the keys once.
     tables = F.explode(F.expr(f"sequence(0, {ENTRIES * ENTRIES - 1})")).alias("t")
-    keyed = (sets.select("id", "n", "first", "second", tables)
-             .select("id", "n", F.expr(f"xxhash64(t, first[t div {ENTRIES}], second[t % {ENTRIES}])")
+    keyed = (sets.select("id", "first", "second", tables)
+             .select("id", F.expr(f"xxhash64(t, first[t div {ENTRIES}], second[t % {ENTRIES}])")
                      .alias("key")).repartition("key"))
     heads = (keyed.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last"))
              .where("head < last").drop("last"))
@@ -272,7 +273,7 @@ def group_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     classes = materialize(sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same)
                           .agg(F.min("doc_id").alias("id")), "classes")
     firsts = (sketched.join(classes, same).where("doc_id = id")
-              .select("id", F.col("n_shingles").alias("n"), "first", "second"))
+              .select("id", "first", "second"))
     met = materialize(buckets(firsts), "buckets")
     pairs = materialize(met.where("id != head").select("head", "id").distinct(), "pairs")
     ids = pairs.select("id").unionByName(pairs.select(F.col("head").alias("id"))).distinct()
