@@ -67,22 +67,23 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         .select("tree", "node", F.when(F.col("present"), F.col("parent")).alias("up"),
                 F.lit(1).cast("long").alias("steps"), F.col("score").alias("total")), "hops")]
     size = links.count()
+    rooted = hops[0].where("up IS NULL")
     while 2 ** (len(hops) - 1) <= size and not hops[-1].where("up IS NOT NULL").isEmpty():
-        below, above = hops[-1].alias("b"), hops[-1].alias("a")
+        # Only messages still on their way up take part in the next round.
+        below = hops[-1].where("up IS NOT NULL")
         met = (F.col("b.tree") == F.col("a.tree")) & (F.col("b.up") == F.col("a.node"))
         hops.append(materialize(
-            below.join(above, met, "left").select(
-                "b.tree", "b.node", "a.up",
-                (F.col("b.steps") + F.coalesce("a.steps", F.lit(0))).alias("steps"),
-                (F.col("b.total") + F.coalesce("a.total", F.lit(0.0))).alias("total")), "hops"))
-    rooted = hops[-1].where("up IS NULL").select("tree", "node", "steps", "total")
+            below.alias("b").join(below.unionByName(rooted).alias("a"), met).select(
+                "b.tree", "b.node", "a.up", (F.col("b.steps") + F.col("a.steps")).alias("steps"),
+                (F.col("b.total") + F.col("a.total")).alias("total")), "hops"))
+        rooted = rooted.unionByName(hops[-1].where("up IS NULL"))
     answered = links.select("tree", F.col("parent").alias("node")).where("node IS NOT NULL")
     leaves = rooted.join(answered, ["tree", "node"], "left_anti")
     rank = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("steps")),
                                               F.desc("steps"), "node")
     chosen = (leaves.withColumn("branch", F.row_number().over(rank)).where(F.col("branch") <= branches)
               .select("tree", "branch", "node", F.col("steps").alias("position")))
-    for k in range(len(hops) - 2, -1, -1):
+    for k in range(len(hops) - 1, -1, -1):
         step = hops[k].where("up IS NOT NULL").select("tree", "node", "up")
         higher = (chosen.join(step, ["tree", "node"])
                   .select("tree", "branch", F.col("up").alias("node"),
