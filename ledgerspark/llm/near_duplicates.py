@@ -121,7 +121,7 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """``id, shingles`` of the documents named in ``ids``, as packed 64-bit numbers."""
+    """The rows of ``ids`` with ``shingles``, the documents' sets as packed 64-bit numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
@@ -129,12 +129,14 @@ def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                 rows = batch.slice(at, 500)
                 packed = [shingler.shingles(t.as_py()).tobytes() for t in rows.column("text")]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").cast(pa.int64()), pa.array(packed, pa.binary())],
-                    names=["id", "shingles"])
+                    [rows.column("doc_id").cast(pa.int64()), rows.column("leads"),
+                     rows.column("follows"), pa.array(packed, pa.binary())],
+                    names=["id", "leads", "follows", "shingles"])
 
-    wanted = if_small(ids.select(F.col("id").alias("doc_id")), BROADCAST_IDS)
-    return materialize(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                       .mapInArrow(run, "id long, shingles binary"), "shingle-sets")
+    wanted = if_small(ids.withColumnRenamed("id", "doc_id"), BROADCAST_IDS)
+    return materialize(docs.select("doc_id", "text").join(wanted, "doc_id")
+                       .mapInArrow(run, "id long, leads boolean, follows boolean, shingles binary"),
+                       "shingle-sets")
 
 
 def buckets(sets: DataFrame) -> DataFrame:
@@ -167,9 +169,10 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                  pa.array(100 * common >= SIMILAR * either)],
                 names=["head", "id", "near", "linked"])
 
-    return (pairs.select("head", "id")
-            .join(sets.select("id", F.col("shingles").alias("b")), "id")
-            .join(sets.select(F.col("id").alias("head"), F.col("shingles").alias("a")), "head")
+    # Each side moves only the sets that it needs.
+    heads = sets.where("leads").select(F.col("id").alias("head"), F.col("shingles").alias("a"))
+    members = sets.where("follows").select("id", F.col("shingles").alias("b"))
+    return (pairs.select("head", "id").join(members, "id").join(heads, "head")
             .select("head", "id", "a", "b")
             .mapInArrow(run, "head long, id long, near boolean, linked boolean"))
 
@@ -212,8 +215,8 @@ def compare_families(families: DataFrame, sets: DataFrame) -> DataFrame:
     In each family the largest component waits; the others' documents are
     compared with all members, block by block.
     """
-    sized = families.join(sets.select("id", "shingles"), "id").withColumn(
-        "n", F.octet_length("shingles") / 8)
+    # Sizes are taken before the join, which then moves no sets.
+    sized = families.join(sets.select("id", (F.octet_length("shingles") / 8).alias("n")), "id")
     parts = families.groupBy("family", "component").agg(F.count("*").alias("members"))
     largest = parts.groupBy("family").agg(
         F.max_by("component", F.struct("members", "component")).alias("waits"))
@@ -222,7 +225,8 @@ def compare_families(families: DataFrame, sets: DataFrame) -> DataFrame:
             F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("data"),
             F.greatest(F.ceil(F.sum(F.when(F.col("component") != F.col("waits"), F.col("n")))
                               / BLOCK_SHINGLES), F.lit(1)).alias("asking")), "family-blocks")
-    placed = sized.join(blocks, "family").withColumn("place", F.xxhash64("id"))
+    placed = (families.join(sets.select("id", "shingles"), "id").join(blocks, "family")
+              .withColumn("place", F.xxhash64("id")))
     data = placed.select("family", "id", "component", "shingles", F.lit(False).alias("asks"),
                          F.pmod("place", "data").alias("d"),
                          F.explode(F.expr("sequence(0L, asking - 1)")).alias("q"))
@@ -276,7 +280,11 @@ def group_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
               .select("id", "first", "second"))
     met = materialize(buckets(firsts), "buckets")
     pairs = materialize(met.where("id != head").select("head", "id").distinct(), "pairs")
-    ids = pairs.select("id").unionByName(pairs.select(F.col("head").alias("id"))).distinct()
+    ids = (pairs.select(F.explode(F.array(
+        F.struct("id", F.lit(False).alias("leads")),
+        F.struct(F.col("head").alias("id"), F.lit(True).alias("leads")))).alias("one"))
+        .groupBy("one.id").agg(F.bool_or("one.leads").alias("leads"),
+                               F.bool_or(~F.col("one.leads")).alias("follows")))
     sets = full_sets(docs, materialize(ids, "compared-ids"), words)
     compared = materialize(compare(pairs, sets), "compared")
     links = compared.where("linked").select(F.col("head").alias("a"), F.col("id").alias("b"))
