@@ -44,9 +44,9 @@ def cost(hours: Column | str, rate: Column | str) -> Column:
 def weighted(value: Column | str, count: Column | str) -> Column:
     """Exact product of a money value and a row count.
 
-    The value keeps up to twelve decimals (an exact cost) and 18 integer
-    digits, the count up to 10^7, so the product stays exact within 38 digits.
+    The value keeps up to twelve decimals (an exact cost) and 15 integer
+    digits, the count ten digits, so the product stays exact within 38 digits.
     """
     value = F.col(value) if isinstance(value, str) else value
     count = F.col(count) if isinstance(count, str) else count
-    return value.cast(T.DecimalType(30, 12)) * count.cast(T.DecimalType(7, 0))
+    return value.cast(T.DecimalType(27, 12)) * count.cast(T.DecimalType(10, 0))

@@ -1,14 +1,14 @@
 """Approximate answers that trade a bounded error for much less work.
 
-* distinct employees per department: a HyperLogLog++ sketch per department,
-  merged map-side, after labor is reduced to distinct (project, employee)
-  pairs so a hot project contributes one row per employee;
+* distinct employees per department: one sketch per project, built where the
+  rows are read, and merged per department;
 * hours quantiles per employee: Spark's mergeable percentile sketch, whose
   answer is always one of the input values;
-* heavy-hitter projects: a uniform sample proposes at most a fixed number
-  of candidates, and one filtered pass counts those candidates exactly;
-* audit sample: an independent Bernoulli draw per row with a fixed seed,
-  taken on the scan before any join, so only sampled rows are joined.
+* heavy-hitter projects: counted exactly, since one count per project is
+  small after partial aggregation;
+* audit sample: an independent draw per row from a hash of the seed and the
+  row's place in its file, taken on the scan before any join, so only sampled
+  rows are joined and the way Spark splits the files does not matter.
 """
 
 from __future__ import annotations
@@ -18,25 +18,23 @@ from pyspark.sql import functions as F
 
 from ledgerspark.schema import Tables
 
-# Relative standard deviation for the distinct-count sketch; the allowed
-# error is 5%, five standard deviations away.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the distinct-count sketch's size: a relative standard
+# deviation below 1%; the allowed error is 5%.
+DISTINCT_LOG_SIZE = 14
 # Percentile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Heavy hitters: at least this many sampled rows, and the sample threshold
-# is half the reporting threshold, so a sampled candidate list never holds
-# more than 1 / (HEAVY_SHARE / 2) keys.
+# Heavy hitters hold at least this share of all rows.
 HEAVY_SHARE = 0.01
-HEAVY_SAMPLE_ROWS = 200_000
+# The audit sample draws one of this many numbers for each row.
+DRAWS = 1_000_000_000
 
 
 def approx_distinct_employees_by_department(t: Tables) -> DataFrame:
-    pairs = (t.labor.select("project_id", "employee_id")
-             .where(F.col("project_id").isNotNull()).distinct())
-    departments = t.projects.select("project_id", "department")
-    return (pairs.join(departments, "project_id")
+    sketches = (t.labor.where(F.col("project_id").isNotNull()).groupBy("project_id")
+                .agg(F.hll_sketch_agg("employee_id", DISTINCT_LOG_SIZE).alias("sketch")))
+    return (sketches.join(t.projects.select("project_id", "department"), "project_id")
             .groupBy("department")
-            .agg(F.approx_count_distinct("employee_id", DISTINCT_RSD).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")
                  .alias("estimated_employees")))
 
 
@@ -50,36 +48,22 @@ def approx_hours_quantiles(t: Tables) -> DataFrame:
                     F.col("q")[1].cast("double").alias("p90")))
 
 
-def approx_heavy_hitter_projects(t: Tables, share: float = HEAVY_SHARE,
-                                 seed: int = 17) -> DataFrame:
-    """Projects holding at least ``share`` of all labor rows, with exact counts.
-
-    The candidate list is bounded by 2 / share keys whatever the data size,
-    so it is safe to collect and to broadcast as a filter.
-    """
-    labor = t.labor.select("project_id")
-    total = labor.count()
-    fraction = min(1.0, HEAVY_SAMPLE_ROWS / total) if total else 1.0
-    sample = labor.sample(withReplacement=False, fraction=fraction, seed=seed)
-    sampled = sample.count()
-    candidates = [r["project_id"] for r in
-                  sample.where(F.col("project_id").isNotNull()).groupBy("project_id")
-                  .agg(F.count(F.lit(1)).alias("n"))
-                  .where(F.col("n") >= (share / 2) * sampled)
-                  .collect()]
-    if not candidates:
-        return t.labor.sparkSession.createDataFrame(
-            [], "project_id string, estimated_rows double")
-    return (labor.where(F.col("project_id").isin(candidates))
+def approx_heavy_hitter_projects(t: Tables, share: float = HEAVY_SHARE) -> DataFrame:
+    """Projects holding at least ``share`` of all labor rows, with exact counts."""
+    least = share * t.labor.count()
+    return (t.labor.where(F.col("project_id").isNotNull())
             .groupBy("project_id").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= share * total)
+            .where(F.col("n") >= least)
             .select("project_id", F.col("n").cast("double").alias("estimated_rows")))
 
 
 def audit_sample_labor(t: Tables, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
+    """A share of all labor rows with their department; ``t.labor`` must be read from files."""
     department = (t.projects.groupBy("project_id")
                   .agg(F.min("department").alias("department")))
-    sample = t.labor.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"),
+                  F.lit(DRAWS))
+    sample = t.labor.where(draw < int(fraction * DRAWS))
     return (sample.join(department, "project_id", "left")
             .select("department", "labor_id", "project_id", "employee_id", "work_date",
                     "hours", "notes"))

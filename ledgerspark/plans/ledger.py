@@ -4,17 +4,19 @@
 folders. Each append folder holds the appended labor rows *and* the
 (batch_id, line_no) they came from, so the rows and the record of applied
 lines are written in one step: a folder is written under a temporary name
-and renamed into place to commit. A rerun skips lines already committed; a
+and renamed into place to commit. If another writer took the number first, the
+lines are numbered again behind its rows. A rerun skips lines already committed; a
 run stopped before its rename left nothing visible, and rerunning it numbers
 the same lines the same way, because numbering depends only on the committed
 state and the line order.
 
 ``ProjectRollup`` stores per-project labor totals as numbered versions, each
 with a marker listing the appends merged into it. A merge adds the totals of
-one append to the current version (a union and a group-by, so the null
+appends to the current version (a union and a group-by, so the null
 project id merges like any other key) and publishes a new version; merging an
 append twice is a no-op, and readers keep reading the previous version until
-the new marker exists.
+the new marker exists. A run that stopped between append and merge loses
+nothing: the next one merges every committed append that the marker lacks.
 """
 
 from __future__ import annotations
@@ -44,7 +46,8 @@ class LaborLedger:
         self.root = root.rstrip("/")
         self.base = conform(base_labor, LABOR)
 
-    def _committed(self) -> list[int]:
+    def committed(self) -> list[int]:
+        """Numbers of the committed appends, in order."""
         return sorted(int(n) for n in fs.list_names(self.spark, f"{self.root}/appends")
                       if n.isdigit())
 
@@ -52,7 +55,7 @@ class LaborLedger:
         """All committed appended rows with their source lines and append number."""
         frames = [self.spark.read.parquet(f"{self.root}/appends/{k}")
                   .select(*APPENDED_COLUMNS).withColumn("append_no", F.lit(k))
-                  for k in self._committed()]
+                  for k in self.committed()]
         if not frames:
             return None
         out = frames[0]
@@ -68,23 +71,24 @@ class LaborLedger:
 
     def append(self, valid_lines: DataFrame) -> tuple[int | None, DataFrame]:
         """Append lines not applied before; returns (append number, appended rows)."""
-        appended = self.appends()
-        new = valid_lines
-        if appended is not None:
-            new = new.join(appended.select(*LINE_KEY), LINE_KEY, "left_anti")
-        numbered = number_in_order(new, LINE_KEY, highest_labor_id(self.labor()), "labor_id")
-        committed = self._committed()
-        k = (committed[-1] + 1) if committed else 1
-        tmp = f"{self.root}/appends/_tmp-{uuid.uuid4().hex}"
-        numbered.select(*APPENDED_COLUMNS).write.parquet(tmp)
-        written = self.spark.read.parquet(tmp)
-        if written.limit(1).count() == 0:
-            schema = written.select(*APPENDED_COLUMNS).schema
+        while True:
+            committed = self.committed()
+            k = (committed[-1] + 1) if committed else 1
+            appended = self.appends()
+            new = valid_lines
+            if appended is not None:
+                new = new.join(appended.select(*LINE_KEY), LINE_KEY, "left_anti")
+            numbered = number_in_order(new, LINE_KEY, highest_labor_id(self.labor()), "labor_id")
+            tmp = f"{self.root}/appends/_tmp-{uuid.uuid4().hex}"
+            numbered.select(*APPENDED_COLUMNS).write.parquet(tmp)
+            written = self.spark.read.parquet(tmp).select(*APPENDED_COLUMNS)
+            if written.isEmpty():
+                fs.delete_own(self.spark, tmp)
+                return None, self.spark.createDataFrame([], written.schema)
+            if fs.rename(self.spark, tmp, f"{self.root}/appends/{k}"):
+                return k, (self.spark.read.parquet(f"{self.root}/appends/{k}")
+                           .select(*APPENDED_COLUMNS))
             fs.delete_own(self.spark, tmp)
-            return None, self.spark.createDataFrame([], schema)
-        if not fs.rename(self.spark, tmp, f"{self.root}/appends/{k}"):
-            raise RuntimeError(f"append {k} already exists; another writer is active")
-        return k, self.spark.read.parquet(f"{self.root}/appends/{k}").select(*APPENDED_COLUMNS)
 
 
 def rollup_of(labor: DataFrame, employees: DataFrame) -> DataFrame:
@@ -140,15 +144,23 @@ class ProjectRollup:
 
     def merge(self, append_no: int | None, appended: DataFrame, employees: DataFrame) -> None:
         """Add one append's totals; an append merged before is skipped."""
+        if append_no is not None and append_no not in self.merged_appends():
+            self._add(appended, [append_no], employees)
+
+    def merge_pending(self, book: LaborLedger, employees: DataFrame) -> None:
+        """Add the totals of every committed append that is not merged yet."""
         merged = self.merged_appends()
-        if append_no is None or append_no in merged:
-            return
+        pending = [k for k in book.committed() if k not in merged]
+        if pending:
+            self._add(book.appends().where(F.col("append_no").isin(pending)), pending, employees)
+
+    def _add(self, appended: DataFrame, numbers: list[int], employees: DataFrame) -> None:
         delta = rollup_of(appended.select(*LABOR_NAMES), employees)
         combined = (self.read().unionByName(delta).groupBy("project_id")
                     .agg(F.sum("entries").alias("entries"),
                          F.sum("hours").cast(HOURS_TOTAL).alias("hours"),
                          F.sum("labor_cost").cast(COST_TOTAL).alias("labor_cost")))
-        self._publish(combined, merged + [append_no])
+        self._publish(combined, self.merged_appends() + numbers)
 
 
 _VALID_LINES_SQL = """

@@ -10,9 +10,15 @@ from ledgerspark.schema import Tables
 from ledgerspark.session import new_run_dir
 
 
-def validate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every not-null, primary-key, unique and foreign-key violation."""
-    return checks.validate_tables(Tables.read(spark, tables_dir))
+def validate_tables(spark: SparkSession, tables_dir: str,
+                    out_dir: str | None = None) -> DataFrame:
+    """Every not-null, primary-key, unique and foreign-key violation.
+
+    They are written as ``<out_dir>/violations`` (a fresh folder by default) and read back.
+    """
+    path = f"{out_dir or new_run_dir(spark, 'validate')}/violations"
+    checks.validate_tables(Tables.read(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ describes or re-reads what it wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import checks, reports, uploads
@@ -69,13 +71,14 @@ def ad_hoc_sql(spark: SparkSession, tables_dir: str,
 
 
 def _ledger(spark: SparkSession, tables_dir: str, work_dir: str):
+    """The tables, the ledger and the valid lines; each run checks the lines in its own folder."""
     t = Tables.read(spark, tables_dir)
     book = ledger.LaborLedger(spark, f"{work_dir}/labor", t.labor)
-    checked = uploads.line_reasons(uploads.distinct_lines(read_uploads(spark, tables_dir)),
-                                   t.projects, t.employees)
-    checked.write.parquet(f"{work_dir}/checked_uploads")
-    checked = spark.read.parquet(f"{work_dir}/checked_uploads")
-    uploads.quarantined_lines(checked).write.parquet(f"{work_dir}/quarantine")
+    run = f"{work_dir}/runs/{uuid.uuid4().hex}"
+    uploads.line_reasons(uploads.distinct_lines(read_uploads(spark, tables_dir)),
+                         t.projects, t.employees).write.parquet(f"{run}/checked_uploads")
+    checked = spark.read.parquet(f"{run}/checked_uploads")
+    uploads.quarantined_lines(checked).write.parquet(f"{run}/quarantine")
     return t, book, uploads.typed_lines(checked)
 
 
@@ -90,13 +93,13 @@ def append_labor_upload(spark: SparkSession, tables_dir: str,
 
 def merge_project_rollup(spark: SparkSession, tables_dir: str,
                          work_dir: str | None = None) -> DataFrame:
-    """Append uploads, then merge only their totals into the stored rollup."""
+    """Append uploads, then merge what the stored rollup lacks, and only that, into it."""
     work_dir = work_dir or new_run_dir(spark, "rollup")
     t, book, valid = _ledger(spark, tables_dir, work_dir)
     rollup = ledger.ProjectRollup(spark, f"{work_dir}/rollup")
-    rollup.initialize(book.labor(), t.employees)
-    append_no, appended = book.append(valid)
-    rollup.merge(append_no, appended, t.employees)
+    rollup.initialize(t.labor, t.employees)
+    book.append(valid)
+    rollup.merge_pending(book, t.employees)
     return rollup.read()
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import checks, reports
 from ledgerspark.schema import STORE_TABLES, TABLE_SCHEMAS, Tables, conform, read_table
 from ledgerspark.sources import fs
-from ledgerspark.sources.csv import read_csv_tables, write_single_csv
+from ledgerspark.sources.csv import read_csv_tables, write_csv_files
 
 MARKER = "_PUBLISHED"
 
@@ -93,23 +93,39 @@ class SnapshotStore:
             return current
         return self.publish(empty_tables(self.spark), load="create").snapshot
 
-    def publish(self, tables: Tables, load: str = "load") -> PublishResult:
+    def publish(self, tables: Tables, load: str = "load",
+                found_before: DataFrame | None = None) -> PublishResult:
         """Stage, validate and (if clean) publish the tables as a new snapshot.
 
         ``load`` names the kind of load (initialize, refresh, rebuild) in the
-        snapshot's marker.
+        snapshot's marker. ``found_before`` holds violations that reading the
+        input has found; they are written and counted with the others.
         """
         used = self._numbers() + [int(v) for v in
                                   fs.list_names(self.spark, f"{self.root}/violations")
                                   if v.isdigit()]
         n = max(used) + 1 if used else 1
+        try:
+            result = self._stage(n, tables, load, found_before)
+        except BaseException:
+            fs.delete_own(self.spark, f"{self.root}/snapshots/{n}")
+            raise
+        if not result.published:
+            fs.delete_own(self.spark, f"{self.root}/snapshots/{n}")
+        return result
+
+    def _stage(self, n: int, tables: Tables, load: str,
+               found_before: DataFrame | None) -> PublishResult:
         previous = self.current()
         for table, df in tables.as_dict().items():
             conform(df, TABLE_SCHEMAS[table]).write.parquet(self.table_path(n, table))
         staged = Tables(**{t: read_table(self.spark, self.table_path(n, t), TABLE_SCHEMAS[t])
                            for t in STORE_TABLES})
         violations_path = f"{self.root}/violations/{n}"
-        checks.validate_tables(staged).write.parquet(violations_path)
+        violations = checks.validate_tables(staged)
+        if found_before is not None:
+            violations = violations.unionByName(found_before)
+        violations.write.parquet(violations_path)
         found = self.spark.read.parquet(violations_path)
         by_table = {r["table_name"]: r["n"] for r in
                     found.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -118,7 +134,6 @@ class SnapshotStore:
                                {t: int(by_table.get(t, 0)) for t in STORE_TABLES},
                                int(sum(by_table.values())))
         if result.violations:
-            fs.delete_own(self.spark, f"{self.root}/snapshots/{n}")
             return result
         highest = staged.labor.agg(F.max("labor_id")).first()[0] or 0
         if previous is not None and load != "rebuild":
@@ -163,15 +178,15 @@ def publish_summary(spark: SparkSession, result: PublishResult) -> DataFrame:
 
 
 def rebuild_and_reconcile(spark: SparkSession, tables: Tables, store_root: str,
-                          output_dir: str) -> DataFrame:
+                          output_dir: str, found_before: DataFrame | None = None) -> DataFrame:
     """Load, validate and publish a snapshot, then export the two reports.
 
     Writes ``reconciliation_summary.csv`` (the project reconciliation) and
     ``powerbi_dashboard_data.csv`` (the department dashboard) only when the
-    snapshot was published.
+    snapshot was published, and replaces the old files only when both are finished.
     """
     store = SnapshotStore(spark, store_root)
-    result = store.publish(tables, load="rebuild")
+    result = store.publish(tables, "rebuild", found_before)
     outputs = [("violations", True, result.violations)]
     if not result.published:
         outputs += [("snapshot", False, None), ("reconciliation_summary", False, None),
@@ -179,20 +194,15 @@ def rebuild_and_reconcile(spark: SparkSession, tables: Tables, store_root: str,
         return spark.createDataFrame(outputs, OUTPUT_SCHEMA)
     outputs.append(("snapshot", True, sum(result.input_rows.values())))
     published = store.tables()
-    summary = reports.project_reconciliation(published).persist()
-    try:
-        outputs.append(("reconciliation_summary", True,
-                        write_single_csv(summary, f"{output_dir}/reconciliation_summary.csv")))
-        outputs.append(("dashboard", True,
-                        write_single_csv(reports.department_dashboard(published),
-                                         f"{output_dir}/powerbi_dashboard_data.csv")))
-    finally:
-        summary.unpersist()
+    rows = write_csv_files(spark, {
+        f"{output_dir}/reconciliation_summary.csv": reports.project_reconciliation(published),
+        f"{output_dir}/powerbi_dashboard_data.csv": reports.department_dashboard(published)})
+    outputs += [("reconciliation_summary", True, rows[0]), ("dashboard", True, rows[1])]
     return spark.createDataFrame(outputs, OUTPUT_SCHEMA)
 
 
 def refresh_and_analyze(spark: SparkSession, tables: Tables, store_root: str,
-                        output_dir: str) -> DataFrame:
+                        output_dir: str, found_before: DataFrame | None = None) -> DataFrame:
     """Initialize or fully replace the store, then export the three analysis reports.
 
     The readiness check decides whether this load initializes the store or
@@ -201,7 +211,7 @@ def refresh_and_analyze(spark: SparkSession, tables: Tables, store_root: str,
     """
     store = SnapshotStore(spark, store_root)
     ready = all(r["ready"] for r in store.readiness().collect())
-    result = store.publish(tables, load="refresh" if ready else "initialize")
+    result = store.publish(tables, "refresh" if ready else "initialize", found_before)
     outputs = [("violations", True, result.violations)]
     names = ["missing_funding_projects", "employee_labor_costs", "department_summary"]
     if not result.published:
@@ -215,17 +225,19 @@ def refresh_and_analyze(spark: SparkSession, tables: Tables, store_root: str,
         reports.employee_labor_cost(published, with_department=True),
         reports.department_summary(published, round_per_project=True),
     ]
-    for name, df in zip(names, exports):
-        outputs.append((name, True, write_single_csv(df, f"{output_dir}/{name}.csv")))
+    rows = write_csv_files(spark, {f"{output_dir}/{n}.csv": df for n, df in zip(names, exports)})
+    outputs += [(name, True, n) for name, n in zip(names, rows)]
     return spark.createDataFrame(outputs, OUTPUT_SCHEMA)
 
 
 def rebuild_from_csv(spark: SparkSession, csv_folder: str, store_root: str,
                      output_dir: str) -> DataFrame:
-    """Rebuild from ``<table>.csv`` files: labor is numbered afresh from 1."""
+    """Rebuild from ``<table>.csv`` files: labor is numbered afresh from 1.
+
+    Measures that are not numbers are violations like any other.
+    """
     tables, numeric = read_csv_tables(spark, csv_folder, first_labor_id=0)
-    _reject_bad_numbers(numeric)
-    return rebuild_and_reconcile(spark, tables, store_root, output_dir)
+    return rebuild_and_reconcile(spark, tables, store_root, output_dir, numeric)
 
 
 def refresh_from_csv(spark: SparkSession, csv_folder: str, store_root: str,
@@ -234,15 +246,7 @@ def refresh_from_csv(spark: SparkSession, csv_folder: str, store_root: str,
     highest labor_id the store has issued."""
     first = SnapshotStore(spark, store_root).highest_labor_id()
     tables, numeric = read_csv_tables(spark, csv_folder, first_labor_id=first)
-    _reject_bad_numbers(numeric)
-    return refresh_and_analyze(spark, tables, store_root, output_dir)
-
-
-def _reject_bad_numbers(numeric: DataFrame) -> None:
-    bad = numeric.limit(5).collect()
-    if bad:
-        shown = ", ".join(f"{r['table_name']}.{r['column_name']}={r['value']!r}" for r in bad)
-        raise ValueError(f"measures that are not numbers: {shown}")
+    return refresh_and_analyze(spark, tables, store_root, output_dir, numeric)
 
 
 def ad_hoc_sql(spark: SparkSession, tables: Tables, statement: str) -> DataFrame:

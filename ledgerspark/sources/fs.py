@@ -65,22 +65,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _rename(spark: SparkSession, src: str, dst: str, option: str) -> None:
+    _, p, jvm = _fs(spark, src)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), conf)
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kind, 1)
+    options[0] = getattr(kind, option)
+    context.rename(p, jvm.org.apache.hadoop.fs.Path(dst), options)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename without replacing; False if the destination exists."""
-    fs, p, jvm = _fs(spark, src)
-    return bool(fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)))
+    try:
+        _rename(spark, src, dst, "NONE")
+    except Exception:
+        if exists(spark, dst):
+            return False
+        raise
+    return True
 
 
 def replace_file(spark: SparkSession, src: str, dst: str) -> None:
     """Rename a file over an existing one in a single step."""
-    fs, p, jvm = _fs(spark, src)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), conf)
-    option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
-    options = spark.sparkContext._gateway.new_array(
-        getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
-    options[0] = option
-    context.rename(p, jvm.org.apache.hadoop.fs.Path(dst), options)
+    _rename(spark, src, dst, "OVERWRITE")
 
 
 def delete_own(spark: SparkSession, path: str) -> None:

@@ -84,6 +84,20 @@ def test_audit_sample_is_repeatable_and_near_one_percent(odd, labor_rows):
         assert r["department"] == smallest.get(r["project_id"])
 
 
+def test_audit_sample_ignores_how_files_are_split(spark):
+    def sample():
+        rows = approx.audit_sample_labor(Tables.read(spark, data_dir("sf0.01"))).collect()
+        return sorted(map(str, rows))
+
+    whole = sample()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert sample() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_clusters_match_union_find(odd, labor_rows):
     parent = {}
 
@@ -179,3 +193,19 @@ def test_anomaly_scores_flag_implausible_entries(spark):
     got = {r["labor_id"]: r for r in projections.anomalous_time_entries(t).collect()}
     assert set(got) == {30, 31}
     assert "over_24_hours" in got[30]["flags"] and "negative_hours" in got[31]["flags"]
+
+
+def test_one_long_day_among_equal_ones_is_reported(spark):
+    # Made-up entries: twenty equal days, a half-hour less, a 23-hour day and one without hours.
+    projects = spark.createDataFrame(
+        [("A-1", "Made up", "Owner", "Ops", "Active", D("1"), "2025-01-01", "2025-12-31")],
+        PROJECTS)
+    employees = spark.createDataFrame([("W-1", "Worker", "Ops", D("50"))], EMPLOYEES)
+    rows = [(i, "A-1", "W-1", f"2025-02-{i:02d}", D("8"), None) for i in range(1, 21)]
+    rows += [(30, "A-1", "W-1", "2025-03-01", D("23"), None),
+             (31, "A-1", "W-1", "2025-03-02", D("7.5"), None),
+             (32, "A-1", "W-1", "2025-03-03", None, None)]
+    t = Tables(projects=projects, employees=employees, labor=spark.createDataFrame(rows, LABOR),
+               funding_agreements=spark.createDataFrame([], FUNDING_AGREEMENTS))
+    got = {r["labor_id"]: r["flags"] for r in projections.anomalous_time_entries(t).collect()}
+    assert got == {30: [], 32: ["missing_hours"]}

@@ -247,9 +247,61 @@ def test_csv_refresh_continues_numbering_and_rebuild_restarts(spark, scratch):
     assert ids() == [6, 7, 8, 9, 10]
 
 
-def test_csv_pipeline_rejects_bad_numbers(spark, scratch):
-    import pytest
-    labor = EDGE["labor"] + "X-1,W-1,2025-02-03,abc,\n"
+def test_bad_numbers_are_violations(spark, scratch):
+    # Made-up lines with hours that are no numbers.
+    bad = [f"bad{i}" for i in range(7)]
+    labor = EDGE["labor"] + "".join(f"X-1,W-1,2025-02-03,{b},\n" for b in bad)
     folder = write_csv_tables(f"{scratch}/csv", EDGE, labor=labor)
-    with pytest.raises(ValueError, match="abc"):
-        store.rebuild_from_csv(spark, folder, f"{scratch}/store", f"{scratch}/out")
+    out = outputs(store.rebuild_from_csv(spark, folder, f"{scratch}/store", f"{scratch}/out"))
+    assert out["snapshot"] == (False, None)
+    found = spark.read.parquet(f"{scratch}/store/violations/1").where("rule = 'numeric'")
+    assert sorted(r["value"] for r in found.collect()) == bad
+
+
+def test_empty_fields_of_uneven_rows(spark, scratch):
+    from ledgerspark.sources.csv import read_csv_text
+    with open(f"{scratch}/uneven.csv", "w", encoding="utf-8") as fh:
+        fh.write('a,b,c\n1,,"x, y",more\n2,\n,,\n')
+    rows = read_csv_text(spark, f"{scratch}/uneven.csv").select("a", "b", "c").collect()
+    assert list(map(tuple, rows)) == [("1", "", "x, y"), ("2", "", None), ("", "", "")]
+
+
+def test_failed_export_keeps_old_files(spark, scratch):
+    import pytest
+    from ledgerspark.sources.csv import write_csv_files
+    good = spark.range(3)
+    paths = [f"{scratch}/out/a.csv", f"{scratch}/out/b.csv"]
+    assert write_csv_files(spark, {p: good for p in paths}) == [3, 3]
+    failing = spark.range(5).selectExpr("CAST(raise_error('made up for the test') AS STRING) AS id")
+    with pytest.raises(Exception, match="made up"):
+        write_csv_files(spark, {paths[0]: spark.range(9), paths[1]: failing})
+    assert [spark.read.options(**READ_OPTIONS).csv(p).count() for p in paths] == [3, 3]
+    assert not [n for n in os.listdir(f"{scratch}/out")
+                if n.startswith(".") and not n.endswith(".crc")]
+
+
+def test_append_and_merge_jobs_can_run_again(spark, scratch):
+    folder, work = data_dir("sf0.001"), f"{scratch}/w"
+    t = Tables.read(spark, folder)
+    # The first run appends and stops before the rollup is merged.
+    first = storage.append_labor_upload(spark, folder, work)
+    assert first.count() > 0
+    assert storage.append_labor_upload(spark, folder, work).count() == 0
+    book = ledger.LaborLedger(spark, f"{work}/labor", t.labor)
+    want = sorted(map(tuple, ledger.rollup_of(book.labor(), t.employees).collect()), key=str)
+    for _ in range(2):
+        rollup = storage.merge_project_rollup(spark, folder, work)
+        assert sorted(map(tuple, rollup.collect()), key=str) == want
+
+
+def test_two_writers_append_each_line_once(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+    folder = data_dir("sf0.001")
+    t = Tables.read(spark, folder)
+    valid = uploads.typed_lines(uploads.line_reasons(
+        uploads.distinct_lines(read_uploads(spark, folder)), t.projects, t.employees))
+    books = [ledger.LaborLedger(spark, f"{scratch}/labor", t.labor) for _ in range(2)]
+    with ThreadPoolExecutor(2) as pool:
+        numbers = [k for k, _ in pool.map(lambda book: book.append(valid), books)]
+    assert sorted(numbers, key=str) == [1, None]
+    assert books[0].appends().count() == valid.count()
