@@ -1,17 +1,26 @@
 """Quality rules whose cutoffs come with a bound on false rejection.
 
 Each rule rejects documents whose measure exceeds a cutoff. Labelled documents
-decide the cutoffs, separately for every stratum (by default the language):
-a cutoff may be used only if an exact binomial test shows that it rejects at
-most ``risk`` of the good documents. Cutoffs are tested from the loosest to the
-tightest, stopping at the first that fails, so that testing many of them costs
-nothing; the error level is divided by the number of strata and rules. Of the
-cutoffs that pass, the one that best separates bad from good documents is
-used. A stratum with too few labels gets no cutoff and keeps its documents.
+decide the cutoffs, separately for every stratum (by default the language), in
+two ways. One cutoff for the highest of all measures may spend the whole
+``risk``, the share of good documents that may be rejected, and so needs few
+labels. Cutoffs for single rules share the risk evenly; they need five times
+as many labels and then separate better. The way that better separates the
+stratum's bad from its good documents is used.
+
+A cutoff may be used only if an exact binomial test shows that it keeps to its
+share of the risk. Cutoffs are tested from the loosest to the tightest,
+stopping at the first that fails, so that testing many of them costs nothing;
+the error level is divided among the strata, the two ways and the rules. With
+the defaults and four strata, a stratum needs about 250 labelled good
+documents. One with fewer gets no cutoff and keeps all documents but those
+that ``base_failed`` marks, since no test could prove the bound for it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +40,7 @@ RULES = {
     "capitals": "n_capitals / word_chars",
     "exclamations": "n_exclamations / n_words",
 }
+HIGHEST = "highest"  # names the highest step of all rules
 
 
 def _length_without(text: Column, characters: str) -> Column:
@@ -99,22 +109,32 @@ def _steps(measure: str) -> Column:
     return F.least(F.ceil(value * STEPS), F.lit(STEPS)).cast("int")
 
 
+def _all_steps() -> dict[str, Column]:
+    """Each rule's step, and the highest of them."""
+    steps = {name: _steps(measure) for name, measure in RULES.items()}
+    return steps | {HIGHEST: F.greatest(*steps.values())}
+
+
+def _exceeds(steps: Column, cutoff: Column) -> Column:
+    """Whether any step in a map lies above its cutoff in another map; absent cutoffs allow all."""
+    return F.exists(F.map_entries(cutoff), lambda c: F.element_at(steps, c["key"]) > c["value"])
+
+
 def cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = RISK,
             error: float = ERROR) -> DataFrame:
-    """``stratum, cutoff`` with a map from each usable rule to its highest allowed step.
+    """``stratum, cutoff`` with a map from rules, or from ``HIGHEST``, to the highest allowed step.
 
     ``measured`` has the documents' measures, ``labels`` their ``quality``: 1
     is good, 0 bad, anything else is ignored.
     """
-    scored = (measured.where(~base_failed())
-              .join(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "doc_id")
-              .select(F.col(stratum).alias("stratum"), "quality",
-                      F.explode(F.create_map(*[x for name, m in RULES.items()
-                                               for x in (F.lit(name), _steps(m))]))
-                      .alias("rule", "step")))
-    counts = scored.groupBy("stratum", "rule", "step").agg(
-        F.count_if(F.col("quality") == 1).alias("good"),
-        F.count_if(F.col("quality") == 0).alias("bad"))
+    steps = F.create_map(*[x for name, step in _all_steps().items() for x in (F.lit(name), step)])
+    scored = materialize(
+        measured.where(~base_failed())
+        .join(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "doc_id")
+        .select(F.col(stratum).alias("stratum"), "quality", steps.alias("steps")), "labelled-steps")
+    good, bad = F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)
+    counts = (scored.select("stratum", "quality", F.explode("steps").alias("rule", "step"))
+              .groupBy("stratum", "rule", "step").agg(good.alias("good"), bad.alias("bad")))
     # From here on, at most STEPS + 1 rows per stratum and rule.
     counts = materialize(counts, "rule-counts")
     every = (counts.select("stratum", "rule").distinct()
@@ -127,18 +147,37 @@ def cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", risk:
              .agg(F.sum("good").alias("n"), F.sum(F.when(above, F.col("good")).otherwise(0))
                   .alias("k"), F.sum("bad").alias("n_bad"),
                   F.sum(F.when(above, F.col("bad")).otherwise(0)).alias("k_bad")))
-    tests = counts.select("stratum").distinct().count() * len(RULES)
-    share = risk / len(RULES)
+    # Strata with too few good labels for any proof take no part of the error level.
+    least = math.log(error) / math.log(1 - risk)
+    strata = (counts.where(F.col("rule") == HIGHEST).groupBy("stratum")
+              .agg(F.sum("good").alias("n")).where(F.col("n") >= least).count())
+    level = error / max(strata, 1) / 2
+    joint = F.col("rule") == HIGHEST
+    tested = (tests_passed(tails.where(joint), risk, level)
+              .unionByName(tests_passed(tails.where(~joint), risk / len(RULES), level / len(RULES))))
     loosest_first = (Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff"))
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     gain = (F.col("k_bad") / F.greatest("n_bad", F.lit(1)) - F.col("k") / F.col("n"))
-    return (tests_passed(tails, share, error / max(tests, 1))
-            .withColumn("usable", F.every("passed").over(loosest_first))
-            .where("usable AND k_bad > 0").withColumn("gain", gain).where("gain > 0")
-            .groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct("gain", "cutoff"))
-                                            .alias("cutoff"))
-            .groupBy("stratum")
-            .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoff")))
+    ways = materialize(
+        tested.withColumn("usable", F.every("passed").over(loosest_first))
+        .where("usable AND k_bad > 0").withColumn("gain", gain).where("gain > 0")
+        .groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct("gain", "cutoff"))
+                                        .alias("cutoff"))
+        .groupBy("stratum", joint.alias("joint"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoff")),
+        "usable-cutoffs")
+    # Both ways keep the bound, so the labels may choose between them.
+    rejected = _exceeds(F.col("steps"), F.col("cutoff"))
+    caught = (scored.join(if_small(ways.withColumnRenamed("stratum", "of")),
+                          F.col("stratum").eqNullSafe(F.col("of")))
+              .groupBy("stratum", "joint")
+              .agg((F.count_if((F.col("quality") == 0) & rejected) / bad
+                    - F.count_if((F.col("quality") == 1) & rejected) / good).alias("gain")))
+    best = caught.groupBy("stratum").agg(
+        F.max_by("joint", F.struct("gain", ~F.col("joint"))).alias("joint"))
+    return (ways.alias("w").join(best.alias("b"), F.col("w.stratum").eqNullSafe(F.col("b.stratum"))
+                                 & (F.col("w.joint") == F.col("b.joint")))
+            .select("w.stratum", "w.cutoff"))
 
 
 def tests_passed(tails: DataFrame, share: float, level: float) -> DataFrame:
@@ -165,9 +204,9 @@ def tests_passed(tails: DataFrame, share: float, level: float) -> DataFrame:
 def judge(measured: DataFrame, allowed: DataFrame, stratum: str = "lang") -> DataFrame:
     """The measured documents plus ``base_failed`` and ``kept``."""
     within = F.lit(True)
-    for name, measure in RULES.items():
+    for name, step in _all_steps().items():
         limit = F.coalesce(F.element_at("allowed", F.lit(name)), F.lit(STEPS))
-        within = within & (_steps(measure) <= limit)
+        within = within & (step <= limit)
     allowed = if_small(allowed.select(F.col("stratum").alias("of"), F.col("cutoff").alias("allowed")))
     return (measured.drop("base_failed", "kept")
             .join(allowed, F.col(stratum).eqNullSafe(F.col("of")), "left")
