@@ -77,14 +77,24 @@ def measure_words(docs: DataFrame) -> DataFrame:
                 CASE WHEN n_words < 3 THEN array() ELSE sort_array(transform(
                     sequence(0, n_words - 3),
                     i -> (xxhash64(w[i], w[i + 1], w[i + 2]) & ~low) | i)) END"""))
-            .withColumn("repeated", F.expr("""
+            .withColumn("alike", F.expr("""
                 filter(windows, (x, i) ->
                     (i > 0 AND ((x ^ windows[greatest(i - 1, 0)]) & ~low) = 0)
                     OR (i < size(windows) - 1
                         AND ((x ^ windows[least(i + 1, size(windows) - 1)]) & ~low) = 0))"""))
+            # Long texts leave the hash few bits, so windows with equal hashes are sorted again
+            # by their words.
+            .withColumn("spelled", F.expr("""
+                sort_array(transform(transform(alike, x -> int(x & low)),
+                    p -> struct(struct(w[p] AS a, w[p + 1] AS b, w[p + 2] AS c) AS words, p AS at)))
+                """))
+            .withColumn("repeated", F.expr("""
+                filter(spelled, (x, i) ->
+                    (i > 0 AND x.words = spelled[greatest(i - 1, 0)].words)
+                    OR (i < size(spelled) - 1
+                        AND x.words = spelled[least(i + 1, size(spelled) - 1)].words)).at"""))
             .withColumn("covered", F.expr("""
-                array_distinct(flatten(transform(repeated,
-                    x -> array(x & low, (x & low) + 1, (x & low) + 2))))""")))
+                array_distinct(flatten(transform(repeated, p -> array(p, p + 1, p + 2))))""")))
     chars = F.char_length("text")
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"
     return rows.select(
