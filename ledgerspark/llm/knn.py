@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.common import materialize
+from ledgerspark.llm.common import if_small, materialize
 
 QUERIES_PER_GROUP = 1024
 MAX_GROUPS = 4096  # pivots held by every task
@@ -43,6 +43,18 @@ def usable(table: DataFrame, key: str, vector: str) -> DataFrame:
         F.col(key).cast("long").alias("id"), v.alias("v"))
 
 
+def one_per_id(table: DataFrame) -> DataFrame:
+    """``id, v`` with one row per id: the smallest of its vectors, compared component by component."""
+    repeated = materialize(table.groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
+                           .select("id"), "repeated-ids")
+    if repeated.isEmpty():
+        return table
+    repeated = if_small(repeated)
+    single = (table.join(repeated, "id", "left_semi").groupBy("id").agg(F.min("v").alias("v")))
+    return materialize(table.join(repeated, "id", "left_anti").select("id", "v")
+                       .unionByName(single), "single-vectors")
+
+
 def choose_pivots(queries: DataFrame, groups: int, width: int) -> np.ndarray:
     """At most ``groups`` queries, chosen by a hash of their ids, as rows of a matrix."""
     found = queries.orderBy(F.xxhash64("id"), "id").limit(groups).select("v").toArrow()
@@ -59,12 +71,14 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 5,
           queries_per_group: int = QUERIES_PER_GROUP) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's k best data vectors by inner product.
 
-    Both tables hold ``id, v``, as ``usable`` gives them. A data vector with
-    the query's own id is left out. Ties go to the smaller id; a query with
+    Both tables hold ``id, v``, as ``usable`` gives them. An id names one
+    vector: rows that repeat it count once, see ``one_per_id``. A data vector
+    with the query's own id is left out. Ties go to the smaller id; a query with
     fewer than k candidates gets them all. Vectors of unequal length compare
     as if the shorter ended in zeros. Scores are exact for whole numbers as
     long as no product exceeds 2^53.
     """
+    data, queries = one_per_id(data), one_per_id(queries)
     size = queries.agg(F.count("*"), F.max(F.size("v"))).first()
     width = max(size[1] or 0, data.agg(F.max(F.size("v"))).first()[0] or 0)
     groups = min(MAX_GROUPS, max(1, -(-size[0] // queries_per_group)))
