@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.common import if_small, materialize
 from ledgerspark.operators.graph import connected_components
+from ledgerspark.operators.numbering import number_in_order
 
 SIMILAR = 80  # per cent
 # If x is linked with both r and y, then r and y are at least this similar (triangle inequality).
@@ -305,7 +306,26 @@ def group_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents without those that a smaller doc_id's component stands for."""
+    """The documents without those that a smaller doc_id's component stands for.
+
+    Where doc_ids repeat, every row is a document of its own: one of several
+    equal rows stays, and a row is not dropped for another text with its
+    doc_id. Rows without a doc_id stay.
+    """
+    repeats = (docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
+               .where("n > 1"))
+    if repeats.isEmpty():
+        return _without_copies(docs, words)
+    named = docs.where("doc_id IS NOT NULL").select(
+        F.struct("*").alias("doc"), F.col("doc_id").alias("given"), "text")
+    # Rows that tie in this order have equal texts, so either may stand for the other.
+    numbered = materialize(number_in_order(named, ["given", F.xxhash64("text"), "text"], 0,
+                                           "doc_id"), "numbered-documents")
+    return (_without_copies(numbered, words).select("doc.*")
+            .unionByName(docs.where("doc_id IS NULL")))
+
+
+def _without_copies(docs: DataFrame, words: int) -> DataFrame:
     dropped = materialize(group_near_copies(docs, words).where("NOT kept").select("doc_id")
                           .distinct(), "dropped-copies")
     return docs.join(if_small(dropped, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
