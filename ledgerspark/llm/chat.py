@@ -41,6 +41,7 @@ def turns_as_replies(turns: DataFrame) -> DataFrame:
 
     ``turns`` has ``conv_id, turn, role, text``. Every row answers the one
     before it in order of turn, then role and text, so repeated rows stay.
+    Rows without a conv_id are one conversation together.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     node = F.row_number().over(order).cast("long")
@@ -56,9 +57,11 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has ``tree, node, parent, score``, with the node unique in its
     tree. A null score counts as 0. A message whose parent is missing is a
     root. Branches are ranked by mean score, then length, then the leaf's node.
-    Messages on a cycle belong to no root and are left out.
+    Messages on a cycle belong to no root and are left out. Messages without a
+    tree form a tree of their own.
     """
-    links = materialize(messages.select("tree", "node", "parent",
+    # Structs are equal if their fields are both null, so joins find the null tree as well.
+    links = materialize(messages.select(F.struct("tree").alias("tree"), "node", "parent",
                                         F.coalesce("score", F.lit(0.0)).alias("score")), "replies")
     present = links.select("tree", F.col("node").alias("parent"), F.lit(True).alias("present"))
     # up: the message 2^k steps above, if there is one; steps and total cover those between.
@@ -89,7 +92,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
                   .select("tree", "branch", F.col("up").alias("node"),
                           (F.col("position") - 2 ** k).alias("position")))
         chosen = materialize(chosen.unionByName(higher), "branches")
-    return chosen
+    return chosen.withColumn("tree", F.col("tree.tree"))
 
 
 def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -106,9 +109,10 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         F.struct(F.concat(F.lit(START), role, F.lit("\n")).alias("text"), F.lit(False).alias("loss")),
         F.struct(body.alias("text"), learned.alias("loss")),
         F.struct(F.lit(END).alias("text"), F.lit(False).alias("loss")))
-    return (best_branches(messages, branches)
-            .join(messages.select("tree", "node", turn.alias("turn")), ["tree", "node"])
-            .groupBy("tree", "branch")
+    same = F.col("b.tree").eqNullSafe(F.col("m.tree")) & (F.col("b.node") == F.col("m.node"))
+    return (best_branches(messages, branches).alias("b")
+            .join(messages.select("tree", "node", turn.alias("turn")).alias("m"), same)
+            .select("b.tree", "branch", "position", "turn").groupBy("tree", "branch")
             .agg(F.sort_array(F.collect_list(F.struct("position", "turn"))).alias("turns"))
             .select("tree", "branch", F.flatten("turns.turn").alias("segments"))
             .withColumn("formatted", F.array_join("segments.text", "")))
