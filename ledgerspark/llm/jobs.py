@@ -1,7 +1,7 @@
 """Jobs over a folder of tables: each applies one operator to a whole table.
 
 Every function takes a session and the folder that holds ``documents``,
-``labels`` and ``embeddings`` as ``<name>.parquet``, and returns the full
+``labels``, ``benchmark`` and ``embeddings`` as ``<name>.parquet``, and returns the full
 result as a DataFrame.
 """
 
@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import (knn, line_quality, mixing, near_duplicates, packing, quality_rules,
-                             secrets, sharding, token_counts)
+from ledgerspark.llm import (alignment, decontamination, knn, line_quality, mixing,
+                             near_duplicates, packing, phrases, quality_rules, secrets, sharding,
+                             token_counts)
 from ledgerspark.llm.common import read_table
 
 SHARDS = tuple(f"shard-{n:03d}" for n in range(64))
@@ -65,3 +66,19 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text measures of every document and the verdict of the quality rules."""
     return quality_rules.judge_documents(read_table(spark, tables_dir, "documents"),
                                          read_table(spark, tables_dir, "labels"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document was copied from benchmark items, and from which."""
+    return decontamination.contaminated_documents(*(read_table(spark, tables_dir, t)
+                                                    for t in ("documents", "benchmark")))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens overlap in every document."""
+    return alignment.align_documents(read_table(spark, tables_dir, "documents"))
