@@ -70,8 +70,9 @@ class Tokenizers:
 
         self.first = TextIds(bytes_vocabulary)
         self.second = sentencepiece.SentencePieceProcessor(model_file=pieces_model)
+        self.spelled = [self._piece(i) for i in range(self.second.get_piece_size())]
         self.sizes = [np.array([len(self._bytes(i)) for i in range(self.first.fast.n_vocab)]),
-                      np.array([len(self._piece(i)) for i in range(self.second.get_piece_size())])]
+                      np.array([len(b) for b in self.spelled])]
         # A pair of ids is written as one number: the first times this, plus the second.
         self.width = self.second.get_piece_size()
         self.all_pairs = self.first.fast.n_vocab * self.width
@@ -92,7 +93,8 @@ class Tokenizers:
         """Ids of pieces that each begin with a space, and whether they spell the piece again."""
         first = [self._plain(p) for p in pieces]
         second = self.second.encode([p[1:] for p in pieces], num_threads=1)
-        whole = [b"".join(map(self._piece, ids)) == p.encode() for p, ids in zip(pieces, second)]
+        spelled = self.spelled.__getitem__
+        whole = [b"".join(map(spelled, ids)) == p.encode() for p, ids in zip(pieces, second)]
         return first, second, whole
 
     def _plain(self, piece: str) -> list[int]:
@@ -111,8 +113,8 @@ class Aligner:
 
     MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_group_links", "spoiled")
 
-    def __init__(self, tokenizers: Tokenizers):
-        self.tokenizers = tokenizers
+    def __init__(self, tokenizers: Tokenizers, write_groups: bool):
+        self.tokenizers, self.write_groups = tokenizers, write_groups
         self.forget()
 
     def forget(self) -> None:
@@ -157,7 +159,8 @@ class Aligner:
             groups, links, sharing, ~np.array(whole)], axis=1).astype(np.int64)])
         self.links = Rows.of(np.concatenate([self.links.sizes(), links]), np.concatenate(
             [self.links.columns, ids[0][left] * self.tokenizers.width + ids[1][overlap.columns]]))
-        self.groups += self._write(ids, members, groups)
+        if self.write_groups:
+            self.groups += self._write(ids, members, groups)
 
     @staticmethod
     def _write(ids: list[np.ndarray], members: list[Rows], groups: np.ndarray) -> list[str]:
@@ -192,7 +195,7 @@ class Slice:
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, pair of ids and number of links, for each pair linked in a row."""
-        pieces = len(self.aligner.groups)
+        pieces = len(self.aligner.number)
         cells, times = np.unique(self.row * pieces + self.piece, return_counts=True)
         pair, sizes = self.aligner.links.take(cells % pieces)
         keys = np.repeat(cells // pieces, sizes) * self.aligner.tokenizers.all_pairs + pair
@@ -203,8 +206,9 @@ class Slice:
         return row, pair, np.add.reduceat(times, first) if len(first) else times
 
 
-def _slices(batches: Iterator[pa.RecordBatch], files: tuple[str, str]) -> Iterator[Slice]:
-    aligner = Aligner(Tokenizers(*files))
+def _slices(batches: Iterator[pa.RecordBatch], files: tuple[str, str],
+            write_groups: bool) -> Iterator[Slice]:
+    aligner = Aligner(Tokenizers(*files), write_groups)
     for batch in batches:
         texts, pieces, start = [], 0, 0
         for text in batch.column("text"):
@@ -228,7 +232,7 @@ def _measure(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = met = np.zeros(0, np.int64)
         empty = None
-        for part in _slices(batches, files):
+        for part in _slices(batches, files, True):
             rows = part.rows
             empty = rows.slice(0, 0)
             yield pa.RecordBatch.from_arrays(
@@ -258,7 +262,7 @@ def _measure(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
 def _linked(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
     """``doc_id, version, pair, times``: how often each document links each pair of ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches, files):
+        for part in _slices(batches, files, False):
             row, pair, times = part.pairs()
             offsets = pa.array(np.searchsorted(row, np.arange(part.rows.num_rows + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.common import if_small, materialize
-from ledgerspark.llm.words import WordSplitter, chain, hashes
+from ledgerspark.llm.words import byte_table, chain, word_hashes
 
 WINDOW = 10
 GRAM = 5
 # Every ASCII character but letters and digits separates words.
-SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
+LETTERS = byte_table({bytes(b for b in range(128) if not chr(b).isalnum()): " "})
 SMALL_ITEMS = 500_000  # fingerprints; up to 200 bytes each
 SMALL_IDS = 500_000  # 8 bytes each
 # Stand for the words beyond a text's ends, which match nothing.
@@ -64,10 +64,9 @@ def around(words: np.ndarray, at: np.ndarray, end: int, window: int) -> np.ndarr
 def _item_words(items: DataFrame, window: int) -> DataFrame:
     """``item, gram, needed, item_words``: the fingerprints of all items, with the words around them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = WordSplitter(SEPARATORS)
         for batch in batches:
             for item, text in zip(batch.column("item").to_pylist(), batch.column("text")):
-                words = hashes(splitter.words(text.as_py()))
+                words = word_hashes(text.as_py(), LETTERS)
                 if len(words):
                     needed = min(window, len(words))
                     gram, at = winnow(words, min(GRAM, needed) if needed == window else needed, needed)
@@ -90,11 +89,10 @@ def _lists(rows: np.ndarray) -> pa.Array:
 def _scan(docs: DataFrame, short: list[int], window: int) -> DataFrame:
     """``doc_id, version, n_words, grams`` of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = WordSplitter(SEPARATORS)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
-                words = [hashes(splitter.words(t.as_py())) for t in rows.column("text")]
+                words = [word_hashes(t.as_py(), LETTERS) for t in rows.column("text")]
                 grams = [np.unique(fingerprints(w, short, window)[0]) for w in words]
                 offsets = np.cumsum([0] + [len(g) for g in grams], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -110,10 +108,9 @@ def _scan(docs: DataFrame, short: list[int], window: int) -> DataFrame:
 def _locate(docs: DataFrame, short: list[int], window: int) -> DataFrame:
     """``doc_id, version, at, gram, words``: a document's fingerprints with the words around them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = WordSplitter(SEPARATORS)
         for batch in batches:
             for row in range(batch.num_rows):
-                words = hashes(splitter.words(batch.column("text")[row].as_py()))
+                words = word_hashes(batch.column("text")[row].as_py(), LETTERS)
                 grams, places = fingerprints(words, short, window)
                 for start in range(0, len(places), 20_000):
                     at = places[start:start + 20_000]

@@ -16,26 +16,33 @@ text, so that no collision can change a figure.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgerspark.llm.common import materialize
-from ledgerspark.llm.words import BREAK_HASH, WordSplitter, chain, hashes
+from ledgerspark.llm.words import byte_table, chain
 
-SPACES, BREAKS = b"\x20\x09", b".,;:!?\x0a\x0b\x0c\x0d"
+SPACE, BREAK = ord(" "), ord(".")
+WORDS = byte_table({b"\x20\x09": " ", b".,;:!?\x0a\x0b\x0c\x0d": "."})
 MIN_COUNT = 10
 LONGEST = 3
 SAMPLE = 16  # one document in so many is sampled
 SAMPLE_COUNT = 2  # occurrences that propose a phrase; low, as a miss costs another pass
-BITS = 2 ** 27  # of the bitmap: 16 MB
-CHUNK = 1_000_000  # words that a task counts at once
+BITS = 2 ** 26  # of the bitmap: 8 MB
+CHUNK_BYTES = 1_500_000  # of text that a task hashes at once
+HELD = 2_000_000  # phrases that a task adds up before it hands them on
+BUCKET_BYTES = 24_000_000  # of text per two groups of phrases that one task adds up
+NAMES = 200_000  # phrases that a task holds by their text
 FINAL = np.uint64(1 << 63)  # set in the hashes of phrases of full length, which no phrase contains
-
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 class Bitmap:
     """A set of hashes that may hold more than was added, in a fixed number of bits."""
@@ -53,9 +60,9 @@ class Bitmap:
         at = F.col("key").bitwiseAND(bits - 1)
         rows = (keys.groupBy(F.shiftright(at, 6).alias("word"))
                 .agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits"))
-                .toPandas())
+                .toArrow())
         words = np.zeros(bits // 64, np.uint64)
-        words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+        words[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
         return Bitmap(words)
 
     def __or__(self, other: "Bitmap") -> "Bitmap":
@@ -65,26 +72,86 @@ class Bitmap:
         return not (other.words & ~self.words).any()
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray, list]]:
-    """Words of many documents, their hashes (which differ by language), and where languages change."""
-    splitter = WordSplitter(SPACES, BREAKS)
-    words: list[bytes] = []
-    parts: list[np.ndarray] = []
-    owners: list[tuple[str, int]] = []  # language, number of words and breaks
+@dataclass
+class Chunk:
+    """Many texts' words: where they lie in ``text``, their hashes, and whether each goes on to the next."""
+
+    text: bytes
+    begins: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    goes_on: np.ndarray
+    langs: list[str]
+    lang: np.ndarray  # of each word, as a place in ``langs``
+
+    @staticmethod
+    def of(texts: list[bytes], langs: list[str], powers: np.ndarray) -> "Chunk":
+        """Hashes all words at once: sums of bytes times powers, from which the place is divided out."""
+        text = b".".join(texts) + b"."
+        data = np.frombuffer(text, np.uint8)
+        inside = np.concatenate([[False], (data != SPACE) & (data != BREAK)])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        begins, ends = edges[::2], edges[1::2]
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(data * powers[0][:len(data)])])
+        hashes = (sums[ends] - sums[begins]) * powers[1][begins]
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * BASE
+        breaks = np.cumsum(data == BREAK, dtype=np.int32)
+        goes_on = np.append(breaks[ends[:-1]] == breaks[begins[1:]], False) & (data[ends] != BREAK) \
+            if len(ends) else np.zeros(0, bool)
+        names, of = np.unique(langs, return_inverse=True)
+        starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
+        lang = of[np.searchsorted(starts, begins, side="right") - 1]
+        salt = np.array([xxh3_64_intdigest(n.encode()) for n in names.tolist()], np.uint64)
+        return Chunk(text, begins, ends, hashes ^ (hashes >> np.uint64(29)) ^ salt[lang], goes_on,
+                     names.tolist(), lang)
+
+    def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size: the hashes of all sequences of so many words, and which lie in one piece."""
+        keys, whole = self.hashes, np.ones(len(self.hashes), bool)
+        for size in range(1, longest + 1):
+            if size > 1:
+                keys = chain(keys[:-1], self.hashes[size - 1:])
+                whole = whole[:-1] & self.goes_on[size - 2:-1]
+            yield size, keys, whole
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    powers = _powers(CHUNK_BYTES)
+    texts, langs, held = [], [], 0
     for batch in batches:
         for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
-            own = splitter.words(text.as_py())
-            own.append(b".")
-            part = hashes(own)
-            part[part != BREAK_HASH] ^= np.uint64(xxh3_64_intdigest(lang.encode()))
-            words += own
-            parts.append(part)
-            owners.append((lang, len(own)))
-            if len(words) >= CHUNK:
-                yield words, np.concatenate(parts), owners
-                words, parts, owners = [], [], []
-    if words:
-        yield words, np.concatenate(parts), owners
+            for piece in _pieces((text.as_py() or b"").translate(WORDS)):
+                if texts and held + len(piece) >= CHUNK_BYTES:
+                    yield Chunk.of(texts, langs, powers)
+                    texts, langs, held = [], [], 0
+                if len(piece) >= len(powers[0]):
+                    powers = _powers(2 * len(piece))
+                texts.append(piece)
+                langs.append(lang)
+                held += len(piece) + 1
+    if texts:
+        yield Chunk.of(texts, langs, powers)
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse modulo 2^64."""
+    inverse = np.uint64(pow(int(BASE), -1, 2 ** 64))
+    ones = [np.full(size + 1, base, np.uint64) for base in (BASE, inverse)]
+    for one in ones:
+        one[0] = 1
+    return tuple(np.multiply.accumulate(one) for one in ones)
+
+
+def _pieces(text: bytes) -> Iterator[bytes]:
+    """A text in parts of limited size, cut only where no phrase can cross."""
+    start = 0
+    while len(text) - start > CHUNK_BYTES // 2:
+        end = text.find(b".", start + CHUNK_BYTES // 2)
+        if end < 0:
+            break
+        yield text[start:end]
+        start = end + 1
+    yield text[start:] if start else text
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -92,69 +159,103 @@ def _texts(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
 
 
-def count_phrases(docs: DataFrame, longest: int, counted: Bitmap | None = None,
-                  proposed: Bitmap | None = None) -> DataFrame:
-    """``key, n``: phrases whose two parts are both proposed but were not both ``counted`` before.
+def _add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, in order, with its total."""
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
+    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
+
+
+def count_phrases(docs: DataFrame, longest: int, min_count: int, buckets: int,
+                  counted: Broadcast | None = None, proposed: Broadcast | None = None) -> DataFrame:
+    """``key, n``: frequent phrases whose parts are ``proposed`` but were not ``counted`` before.
 
     Without ``counted``, single words count too. Without ``proposed``, every phrase does.
+    Tasks add their phrases up and hand them on as arrays, by ranges of hashes.
     """
-    share = docs.sparkSession.sparkContext.broadcast((counted, proposed))
+    width = np.uint64(2 ** 64 // buckets + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted, proposed = share.value
-        for _, word, _ in _chunks(batches):
-            key, whole = word, word != BREAK_HASH
-            found = [word[whole] & ~FINAL] if counted is None else []
-            for size in range(2, longest + 1):
-                take = whole[:-1] & whole[1:]
-                if proposed is not None:
-                    allowed = proposed.holds(key)
-                    take &= allowed[:-1] & allowed[1:]
-                if counted is not None:
-                    before = counted.holds(key)
-                    take &= ~(before[:-1] & before[1:])
-                whole = whole[:-1] & whole[1:]
-                key = chain(key[:-1], word[size - 1:])
-                taken = key[take]
+        keys, counts = [], []
+        for chunk in _chunks(batches):
+            found, earlier = [], None
+            for size, key, whole in chunk.phrases(longest):
+                take = whole if size > 1 or counted is None else np.zeros(len(whole), bool)
+                if size > 1 and proposed is not None:
+                    allowed = proposed.value.holds(earlier)
+                    take = take & allowed[:-1] & allowed[1:]
+                if size > 1 and counted is not None:
+                    before = counted.value.holds(earlier)
+                    take = take & ~(before[:-1] & before[1:])
+                taken, earlier = key[take], key
                 found.append(taken | FINAL if size == longest else taken & ~FINAL)
-            keys, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)],
-                                             names=["key", "n"])
-
-    return (_texts(docs).mapInArrow(run, "key long, n long")
-            .groupBy("key").agg(F.sum("n").alias("n")))
-
-
-def name_phrases(docs: DataFrame, longest: int, frequent: Bitmap) -> DataFrame:
+            for part, one in zip((keys, counts),
+                                 np.unique(np.concatenate(found), return_counts=True)):
+                part.append(one)
+            if sum(map(len, keys)) > HELD:
+                yield packed(keys, counts)
+                keys, counts = [], []
+        if keys:
+            yield packed(keys, counts)
+
+    def packed(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = _add_up(keys, counts)
+        bucket = keys // width
+        first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(keys) else []
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[first].astype(np.int64)),
+             *[pa.array([a.tobytes() for a in np.split(part, first[1:])][:len(first)], pa.binary())
+               for part in (keys, counts)]], names=["bucket", "keys", "counts"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        keys, counts = _add_up(*[[np.frombuffer(b.as_py(), kind) for b in table.column(name)]
+                                 for name, kind in (("keys", np.uint64), ("counts", np.int64))])
+        often = counts >= min_count
+        return pa.table({"key": keys[often].view(np.int64), "n": counts[often]})
+
+    return (_texts(docs).mapInArrow(run, "bucket long, keys binary, counts binary")
+            .groupBy("bucket").applyInArrow(merge, "key long, n long"))
+
+
+def name_phrases(docs: DataFrame, longest: int, frequent: Broadcast) -> DataFrame:
     """``lang, size, phrase, n``: exact counts of words and phrases that ``frequent`` holds.
 
     The row of size 0 counts all words of a language.
     """
-    share = docs.sparkSession.sparkContext.broadcast(frequent)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = share.value
-        for words, word, owners in _chunks(batches):
-            ends = np.cumsum([n for _, n in owners])
-            langs, of = np.unique([lang for lang, _ in owners], return_inverse=True)
-            key, whole = word, word != BREAK_HASH
-            totals = np.bincount(np.repeat(of, [n for _, n in owners])[whole], minlength=len(langs))
-            rows = [(str(lang), 0, "", int(n)) for lang, n in zip(langs, totals)]
-            for size in range(1, longest + 1):
-                if size > 1:
-                    whole = whole[:-1] & whole[1:]
-                    key = chain(key[:-1], word[size - 1:])
-                at = np.flatnonzero(whole)
-                at = at[frequent.holds(key[at])]
-                _, first, n = np.unique(key[at], return_index=True, return_counts=True)
-                first = at[first]
-                lang = langs[of[np.searchsorted(ends, first, side="right")]].tolist()
-                rows += [(name, size, b" ".join(words[i:i + size]).decode(errors="replace"), count)
-                         for name, i, count in zip(lang, first.tolist(), n.tolist())]
-            columns = [pa.array(c) for c in zip(*rows)]
-            yield pa.RecordBatch.from_arrays(
-                [columns[0], columns[1].cast(pa.int32()), columns[2], columns[3]],
-                names=["lang", "size", "phrase", "n"])
+        names: dict[int, tuple[str, int, str]] = {}
+        counts: dict[int, int] = {}
+        for chunk in _chunks(batches):
+            for number, n in enumerate(np.bincount(chunk.lang, minlength=len(chunk.langs)).tolist()):
+                names[-1 - number] = chunk.langs[number], 0, ""
+                counts[-1 - number] = n
+            for size, keys, whole in chunk.phrases(longest):
+                at = np.flatnonzero(whole & frequent.value.holds(keys))
+                found, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+                for key, i, times in zip(found.tolist(), at[first].tolist(), n.tolist()):
+                    if key in counts:
+                        counts[key] += times
+                    else:
+                        counts[key] = times
+                        text = b" ".join(chunk.text[b:e] for b, e in
+                                         zip(chunk.begins[i:i + size].tolist(),
+                                             chunk.ends[i:i + size].tolist()))
+                        names[key] = chunk.langs[chunk.lang[i]], size, text.decode(errors="replace")
+            totals = [key for key in counts if key < 0]
+            yield table([names.pop(key) for key in totals], [counts.pop(key) for key in totals])
+            if len(counts) > NAMES:
+                yield table([names[key] for key in counts], list(counts.values()))
+                names, counts = {}, {}
+        if counts:
+            yield table([names[key] for key in counts], list(counts.values()))
+
+    def table(names: list[tuple[str, int, str]], counts: list[int]) -> pa.RecordBatch:
+        kinds = pa.string(), pa.int32(), pa.string()
+        columns = zip(*names) if names else [[]] * 3
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds), pa.array(counts, pa.int64())],
+                                          names=["lang", "size", "phrase", "n"])
 
     return (_texts(docs).mapInArrow(run, "lang string, size int, phrase string, n long")
             .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")))
@@ -166,20 +267,29 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
 
     The row of size 0 gives a language's number of words.
     """
+    share = docs.sparkSession.sparkContext.broadcast
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 2 * math.ceil((size + 1) / BUCKET_BYTES)
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0)
-    proposed = Bitmap.of(count_phrases(sample, longest - 1).where(F.col("n") >= SAMPLE_COUNT), bits)
-    counted = None
-    frequent = Bitmap(np.zeros(bits // 64, np.uint64))
+    proposed = Bitmap.of(count_phrases(sample, longest - 1, SAMPLE_COUNT, buckets), bits)
+    counted, frequent = None, Bitmap(np.zeros(bits // 64, np.uint64))
     while True:
-        found = materialize(count_phrases(docs, longest, counted, proposed)
-                            .where(F.col("n") >= min_count), "frequent-hashes")
+        allowed = share(proposed)
+        found = materialize(count_phrases(docs, longest, min_count, buckets, counted, allowed),
+                            "frequent-hashes")
         frequent |= Bitmap.of(found, bits)
         missed = Bitmap.of(found.where("key >= 0"), bits)
+        if counted is not None:
+            counted.destroy()
         if proposed.covers(missed):
+            allowed.destroy()
             break
-        counted, proposed = proposed, proposed | missed
-    named = name_phrases(docs, longest, frequent)
-    return materialize(named.where((F.col("n") >= min_count) | (F.col("size") == 0)), "phrases")
+        counted, proposed = allowed, proposed | missed
+    known = share(frequent)
+    named = materialize(name_phrases(docs, longest, known)
+                        .where((F.col("n") >= min_count) | (F.col("size") == 0)), "phrases")
+    known.destroy()
+    return named
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST,

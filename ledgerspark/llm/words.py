@@ -5,32 +5,20 @@ from __future__ import annotations
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-BREAK = b"."
-BREAK_HASH = np.uint64(xxh3_64_intdigest(BREAK))
 
+def byte_table(replaced: dict[bytes, str]) -> bytes:
+    """A translation of UTF-8 bytes: A-Z to lower case, and each group of bytes to one character."""
+    table = bytearray(range(256))
+    table[ord("A"):ord("Z") + 1] = range(ord("a"), ord("z") + 1)
+    for group, character in replaced.items():
+        for byte in group:
+            table[byte] = ord(character)
+    return bytes(table)
 
-class WordSplitter:
-    """Splits UTF-8 texts into words, with A-Z in lower case.
 
-    Words end at ``spaces``; ``breaks`` also end them and stay in the sequence
-    as words of their own, all as a full stop.
-    """
-
-    def __init__(self, spaces: bytes, breaks: bytes = b""):
-        table = bytearray(range(256))
-        table[ord("A"):ord("Z") + 1] = range(ord("a"), ord("z") + 1)
-        for byte in spaces:
-            table[byte] = ord(" ")
-        for byte in breaks:
-            table[byte] = ord(BREAK)
-        self.table, self.breaks = bytes(table), bool(breaks)
-
-    def words(self, text: bytes | None) -> list[bytes]:
-        text = (text or b"").translate(self.table)
-        return (text.replace(BREAK, b" . ") if self.breaks else text).split()
-
-
-def hashes(words: list[bytes]) -> np.ndarray:
+def word_hashes(text: bytes | None, table: bytes) -> np.ndarray:
+    """Hashes of a text's words, where ``table`` turns whatever separates words into spaces."""
+    words = (text or b"").translate(table).split()
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 

@@ -59,8 +59,8 @@ def collect(df):
 def test_collocations_equal_a_plain_count(table, monkeypatch):
     rows = texts(1, 150) + [("en", None), (None, ""), ("de", "..."), ("fr", " \t ")]
     docs = table([(t, l, 1) for l, t in rows], "text string, lang string, phrase int").repartition(3)
-    for chunk, bits, top in ((1_000_000, 2 ** 16, 2000), (300, 64, 5)):
-        monkeypatch.setattr(phrases, "CHUNK", chunk)
+    for chunk, bits, top in ((4_000_000, 2 ** 16, 2000), (300, 64, 5)):
+        monkeypatch.setattr(phrases, "CHUNK_BYTES", chunk)
         got = collect(phrases.collocations(docs, min_count=4, top=top, bits=bits))
         assert got == sorted(brute_force(rows, 4, top)) and got
 
