@@ -8,10 +8,11 @@ from collections.abc import Callable
 
 def all_jobs() -> dict[str, Callable]:
     """Every public job(spark, tables_dir) in the job modules, by name."""
-    from ledgerspark.plans import insights, quality, reports, storage, streams, uploads
+    from ledgerspark.plans import (insights, planning, quality, reports, storage, streams,
+                                   uploads)
 
     found = {}
-    for module in (reports, quality, uploads, storage, streams, insights):
+    for module in (reports, quality, uploads, storage, streams, insights, planning):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == module.__name__ and not name.startswith("_")

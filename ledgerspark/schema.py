@@ -58,6 +58,13 @@ LABOR_UPLOADS = T.StructType([
     T.StructField("notes", T.StringType()),
 ])
 
+# Hourly rates by the day from which they apply.
+EMPLOYEE_RATES = T.StructType([
+    T.StructField("employee_id", T.StringType()),
+    T.StructField("effective_from", T.StringType()),
+    T.StructField("hourly_rate", MONEY),
+])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "projects": PROJECTS,
     "employees": EMPLOYEES,

@@ -15,7 +15,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from ledgerspark.session import build_session  # noqa: E402
 
-TABLES = ("projects", "employees", "funding_agreements", "labor", "labor_uploads")
+TABLES = ("projects", "employees", "funding_agreements", "labor", "labor_uploads", "employee_rates")
 
 
 def data_dir(name: str) -> str:
