@@ -7,15 +7,18 @@ from collections.abc import Callable
 
 
 def all_jobs() -> dict[str, Callable]:
-    """Every public job(spark, tables_dir) in the job modules, by name."""
-    from ledgerspark.plans import (insights, planning, quality, reports, storage, streams,
+    """Every public job(spark, folder) in the job modules, by name.
+
+    The folder holds ``<table>.parquet``, or ``<table>.csv`` for the jobs that load CSV files.
+    """
+    from ledgerspark.plans import (csv_loads, insights, planning, quality, reports, storage, streams,
                                    uploads)
 
     found = {}
-    for module in (reports, quality, uploads, storage, streams, insights, planning):
+    for module in (reports, quality, uploads, storage, streams, insights, planning, csv_loads):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == module.__name__ and not name.startswith("_")
-                    and params[:2] == ["spark", "tables_dir"]):
+                    and params[:2] in (["spark", "tables_dir"], ["spark", "csv_dir"])):
                 found[name] = fn
     return found

@@ -3,6 +3,7 @@
 Layout under the store root::
 
     snapshots/<n>/<table>/         Parquet files of snapshot n
+    snapshots/<n>/exports/         the snapshot's reports as CSV files
     snapshots/<n>/_PUBLISHED       marker written last; holds counts and the
                                    highest labor_id issued so far
     violations/<n>/                violations found when snapshot n was staged
@@ -10,14 +11,20 @@ Layout under the store root::
 A load stages all four tables as snapshot n, validates the staged copy and
 writes the marker only if nothing is violated. Readers use the newest
 snapshot that has a marker, so the four tables become visible together or
-not at all and a failed load leaves the previous snapshot current. This is a
-folder convention for one writer at a time, not a table format.
+not at all and a failed load leaves the previous snapshot current. Reports are
+part of the snapshot, so the same marker makes them current. Copies of them for
+other readers are replaced afterwards; a run that was stopped there is put
+right by the next one. This is a folder convention for one writer at a time, not
+a table format.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +48,10 @@ class PublishResult:
     input_rows: dict[str, int] = field(default_factory=dict)
     violation_rows: dict[str, int] = field(default_factory=dict)
     violations: int = 0
+    export_rows: dict[str, int] = field(default_factory=dict)
+
+
+Report = Callable[[Tables], DataFrame]
 
 
 class SnapshotStore:
@@ -67,6 +78,23 @@ class SnapshotStore:
     def table_path(self, n: int, table: str) -> str:
         return f"{self.root}/snapshots/{n}/{table}"
 
+    def export_path(self, n: int, name: str) -> str:
+        return f"{self.root}/snapshots/{n}/exports/{name}.csv"
+
+    def deliver(self, output_dir: str) -> None:
+        """Replace ``<output_dir>/<name>.csv`` by the current snapshot's reports."""
+        n = self.current()
+        names = self.marker(n).get("exports", {}) if n is not None else {}
+        staging = f"{output_dir}/.delivery-{uuid.uuid4().hex}"
+        try:
+            for name in names:
+                fs.join_files(self.spark, "", [self.export_path(n, name)], f"{staging}/{name}.csv")
+            for name in names:
+                fs.replace_file(self.spark, f"{staging}/{name}.csv", f"{output_dir}/{name}.csv")
+        finally:
+            if names:
+                fs.delete_own(self.spark, staging)
+
     def tables(self) -> Tables | None:
         """The tables of the current snapshot."""
         n = self.current()
@@ -94,19 +122,21 @@ class SnapshotStore:
         return self.publish(empty_tables(self.spark), load="create").snapshot
 
     def publish(self, tables: Tables, load: str = "load",
-                found_before: DataFrame | None = None) -> PublishResult:
+                found_before: DataFrame | None = None,
+                exports: dict[str, Report] | None = None) -> PublishResult:
         """Stage, validate and (if clean) publish the tables as a new snapshot.
 
         ``load`` names the kind of load (initialize, refresh, rebuild) in the
         snapshot's marker. ``found_before`` holds violations that reading the
         input has found; they are written and counted with the others.
+        ``exports`` are reports over the new tables, written as CSV files by name.
         """
         used = self._numbers() + [int(v) for v in
                                   fs.list_names(self.spark, f"{self.root}/violations")
                                   if v.isdigit()]
         n = max(used) + 1 if used else 1
         try:
-            result = self._stage(n, tables, load, found_before)
+            result = self._stage(n, tables, load, found_before, exports or {})
         except BaseException:
             fs.delete_own(self.spark, f"{self.root}/snapshots/{n}")
             raise
@@ -115,7 +145,7 @@ class SnapshotStore:
         return result
 
     def _stage(self, n: int, tables: Tables, load: str,
-               found_before: DataFrame | None) -> PublishResult:
+               found_before: DataFrame | None, exports: dict[str, Report]) -> PublishResult:
         previous = self.current()
         for table, df in tables.as_dict().items():
             conform(df, TABLE_SCHEMAS[table]).write.parquet(self.table_path(n, table))
@@ -140,13 +170,27 @@ class SnapshotStore:
             # Numbering never goes back, even after a refresh without labor;
             # only a rebuild, which discards the stored state, starts over.
             highest = max(highest, self.marker(previous).get("max_labor_id", 0))
+        written = write_csv_files(self.spark, {self.export_path(n, name): report(staged)
+                                               for name, report in exports.items()})
+        result.export_rows = dict(zip(exports, written))
         fs.write_text(self.spark, f"{self.root}/snapshots/{n}/{MARKER}",
                       json.dumps({"rows": counts, "max_labor_id": int(highest),
-                                  "load": load}))
+                                  "load": load, "exports": result.export_rows}))
         result.published = True
         return result
 
 
+RECONCILIATION_EXPORTS: dict[str, Report] = {
+    "reconciliation_summary": reports.project_reconciliation,
+    "powerbi_dashboard_data": reports.department_dashboard,
+}
+ANALYSIS_EXPORTS: dict[str, Report] = {
+    "missing_funding_projects": partial(reports.missing_funding, round_budget=True),
+    "employee_labor_costs": partial(reports.employee_labor_cost, with_department=True),
+    "department_summary": partial(reports.department_summary, round_per_project=True),
+}
+
+
 def _row_counts(t: Tables) -> dict[str, int]:
     """Row counts of the four tables in one job."""
     frames = [df.select(F.lit(name).alias("table_name")) for name, df in t.as_dict().items()]
@@ -183,21 +227,21 @@ def rebuild_and_reconcile(spark: SparkSession, tables: Tables, store_root: str,
 
     Writes ``reconciliation_summary.csv`` (the project reconciliation) and
     ``powerbi_dashboard_data.csv`` (the department dashboard) only when the
-    snapshot was published, and replaces the old files only when both are finished.
+    snapshot was published; both become current together with it.
     """
     store = SnapshotStore(spark, store_root)
-    result = store.publish(tables, "rebuild", found_before)
+    store.deliver(output_dir)  # in case an earlier run was stopped before it had
+    result = store.publish(tables, "rebuild", found_before, RECONCILIATION_EXPORTS)
     outputs = [("violations", True, result.violations)]
     if not result.published:
         outputs += [("snapshot", False, None), ("reconciliation_summary", False, None),
                     ("dashboard", False, None)]
         return spark.createDataFrame(outputs, OUTPUT_SCHEMA)
+    store.deliver(output_dir)
     outputs.append(("snapshot", True, sum(result.input_rows.values())))
-    published = store.tables()
-    rows = write_csv_files(spark, {
-        f"{output_dir}/reconciliation_summary.csv": reports.project_reconciliation(published),
-        f"{output_dir}/powerbi_dashboard_data.csv": reports.department_dashboard(published)})
-    outputs += [("reconciliation_summary", True, rows[0]), ("dashboard", True, rows[1])]
+    outputs += [(name, True, result.export_rows[file]) for name, file in
+                (("reconciliation_summary", "reconciliation_summary"),
+                 ("dashboard", "powerbi_dashboard_data"))]
     return spark.createDataFrame(outputs, OUTPUT_SCHEMA)
 
 
@@ -210,23 +254,18 @@ def refresh_and_analyze(spark: SparkSession, tables: Tables, store_root: str,
     the input disappear and an empty input table loads any number of times.
     """
     store = SnapshotStore(spark, store_root)
+    store.deliver(output_dir)
     ready = all(r["ready"] for r in store.readiness().collect())
-    result = store.publish(tables, "refresh" if ready else "initialize", found_before)
+    result = store.publish(tables, "refresh" if ready else "initialize", found_before,
+                           ANALYSIS_EXPORTS)
     outputs = [("violations", True, result.violations)]
-    names = ["missing_funding_projects", "employee_labor_costs", "department_summary"]
     if not result.published:
         outputs.append(("snapshot", False, None))
-        outputs += [(n, False, None) for n in names]
+        outputs += [(n, False, None) for n in ANALYSIS_EXPORTS]
         return spark.createDataFrame(outputs, OUTPUT_SCHEMA)
+    store.deliver(output_dir)
     outputs.append(("snapshot", True, sum(result.input_rows.values())))
-    published = store.tables()
-    exports = [
-        reports.missing_funding(published, round_budget=True),
-        reports.employee_labor_cost(published, with_department=True),
-        reports.department_summary(published, round_per_project=True),
-    ]
-    rows = write_csv_files(spark, {f"{output_dir}/{n}.csv": df for n, df in zip(names, exports)})
-    outputs += [(name, True, n) for name, n in zip(names, rows)]
+    outputs += [(name, True, n) for name, n in result.export_rows.items()]
     return spark.createDataFrame(outputs, OUTPUT_SCHEMA)
 
 

@@ -91,6 +91,23 @@ def replace_file(spark: SparkSession, src: str, dst: str) -> None:
     _rename(spark, src, dst, "OVERWRITE")
 
 
+def join_files(spark: SparkSession, first: str, parts: list[str], path: str) -> None:
+    """Create a file from a text and the contents of other files, in order, a buffer at a time."""
+    fs, p, jvm = _fs(spark, path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(first.encode("utf-8")))
+        for part in parts:
+            source = fs.open(jvm.org.apache.hadoop.fs.Path(part))
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, conf, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (staging that did not publish)."""
     fs, p, _ = _fs(spark, path)
