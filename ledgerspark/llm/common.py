@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.session import new_run_dir
+from ledgerspark.sources import fs
 
 # A table of at most this many short rows is joined by broadcast; a larger one by shuffle.
 SMALL_ROWS = 10_000
@@ -20,6 +23,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+_RECORDS: list[list[str]] = []
+
+
+@contextmanager
+def written_tables() -> Iterator[list[str]]:
+    """Collects the paths of the tables that ``materialize`` writes inside the block."""
+    paths: list[str] = []
+    _RECORDS.append(paths)
+    try:
+        yield paths
+    finally:
+        _RECORDS.remove(paths)
+
+
+def delete_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables that ``written_tables`` collected and nothing reads any more."""
+    for path in paths:
+        fs.delete_own(spark, path)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back.
 
@@ -27,6 +50,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     table's real size.
     """
     path = new_run_dir(df.sparkSession, purpose)
+    for record in _RECORDS:
+        record.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.common import if_small, materialize
+from ledgerspark.llm.common import delete_tables, if_small, materialize, written_tables
 from ledgerspark.operators.graph import connected_components
 from ledgerspark.operators.numbering import number_in_order
 
@@ -182,32 +182,78 @@ def open_families(met: DataFrame, compared: DataFrame, component: DataFrame) ->
     """``family, id, component``: documents among which links may still be missing.
 
     A missing link joins two members of a bucket of which at most one is linked
-    with the bucket's head. Either both are near the head, and the chain of
-    near documents is one family; or one is far, and the bucket's members that
-    are not linked with the head are one. Families whose members already
-    belong together are left out.
+    with the bucket's head. Either both are near the head, or one is far and
+    neither is linked with it. Documents tied in one of these ways, directly or
+    through others, are a family, so every document is in one at most. Families
+    whose members already belong together, or were all compared, are left out.
     """
     near = compared.where("near").select(F.col("head").alias("a"), F.col("id").alias("b"))
-    chains = connected_components(near).select(
-        F.concat(F.lit("n"), F.col("component").cast("string")).alias("family"),
-        F.col("node").alias("id"))
     apart = (met.select("key", "head", "id").join(compared.where("NOT linked"), ["head", "id"])
              .select("key", "id", "near"))
-    # The same members often meet in several buckets; one of these is enough.
-    alike = (apart.groupBy("key").agg(
-        F.count("*").alias("n"), F.count_if(~F.col("near")).alias("far"),
-        F.sum(F.xxhash64("id") % F.lit(2 ** 40)).alias("sum")).where("n > 1 AND far > 0")
-        .groupBy("n", "sum").agg(F.min("key").alias("key")).select("key"))
-    strays = apart.join(alike, "key").select(
-        F.concat(F.lit("k"), F.col("key").cast("string")).alias("family"), "id")
-    members = (chains.unionByName(strays)
+    firsts = (apart.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n"),
+                                       F.count_if(~F.col("near")).alias("far"))
+              .where("n > 1 AND far > 0").select("key", "a"))
+    strays = materialize(apart.join(firsts, "key").where("id != a")
+                         .select("a", F.col("id").alias("b")).distinct(), "strays")
+    uncompared = strays.select(F.col("b").alias("id"), F.lit(True).alias("stray")).distinct()
+    members = (connected_components(near.unionByName(strays))
+               .select(F.col("node").alias("id"), F.col("component").alias("family"))
                .join(component.select(F.col("node").alias("id"), "component"), "id", "left")
-               .withColumn("component", F.coalesce("component", "id")))
+               .join(uncompared, "id", "left")
+               .select("family", "id", F.coalesce("component", "id").alias("component"), "stray"))
     several = (members.groupBy("family").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.count("*").alias("n")).where("low < high AND (n > 2 OR family LIKE 'k%')")
-        .select("family"))
-    return members.join(several, "family")
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+        F.max("stray").alias("stray")).where("low < high AND (n > 2 OR stray)").select("family"))
+    return members.drop("stray").join(several, "family")
+
+
+class Postings:
+    """Some documents' shingles, ordered so that similar documents are found by their rarest ones.
+
+    Two sets of the needed similarity share one of the rarest shingles of each: all
+    but ``SIMILAR`` per cent of a set, and one more. What a template or a source
+    repeats everywhere is never among those, so it brings no documents together.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets], np.int64)
+        every = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+        _, code, times = np.unique(every, return_inverse=True, return_counts=True)
+        rank = np.empty(len(times), np.int64)
+        rank[np.argsort(times, kind="stable")] = np.arange(len(times))
+        self.codes = np.split(rank[code], np.cumsum(self.sizes)[:-1]) if sets else []
+        self.marks = np.zeros(len(times), bool)
+
+    def rarest(self, i: int) -> np.ndarray:
+        keep = self.sizes[i] - -(-self.sizes[i] * SIMILAR // 100) + 1
+        return np.partition(self.codes[i], keep - 1)[:keep] if keep < self.sizes[i] else self.codes[i]
+
+    def links(self, asking: np.ndarray, others: np.ndarray, component: np.ndarray) -> set:
+        """Pairs of components that a link between ``asking`` and ``others`` joins."""
+        rare = [self.rarest(i) for i in others]
+        owner = np.repeat(others, [len(r) for r in rare])
+        rare = np.concatenate(rare) if rare else np.zeros(0, np.int64)
+        order = np.argsort(rare, kind="stable")
+        rare, owner = rare[order], owner[order]
+        found: set[tuple[int, int]] = set()
+        for i in asking:
+            mine = self.rarest(i)
+            low, high = np.searchsorted(rare, mine), np.searchsorted(rare, mine, side="right")
+            met = [owner[a:b] for a, b in zip(low.tolist(), high.tolist()) if a < b]
+            if not met:
+                continue
+            met = np.unique(np.concatenate(met))
+            small, large = np.minimum(self.sizes[met], self.sizes[i]), np.maximum(self.sizes[met], self.sizes[i])
+            met = met[(component[met] != component[i]) & (100 * small >= SIMILAR * large)]
+            self.marks[self.codes[i]] = True
+            for j in met.tolist():
+                pair = int(component[i]), int(component[j])
+                if pair not in found:
+                    common = int(self.marks[self.codes[j]].sum())
+                    if 100 * common >= SIMILAR * (self.sizes[i] + self.sizes[j] - common):
+                        found.add(pair)
+            self.marks[self.codes[i]] = False
+        return found
 
 
 def compare_families(families: DataFrame, sets: DataFrame) -> DataFrame:
@@ -236,26 +282,10 @@ def compare_families(families: DataFrame, sets: DataFrame) -> DataFrame:
         F.explode(F.expr("sequence(0L, data - 1)")).alias("d"), F.pmod("place", "asking").alias("q"))
 
     def run(table: pa.Table) -> pa.Table:
-        component = table.column("component").to_numpy()
         asks = table.column("asks").to_numpy()
-        found = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-        mine, theirs = np.flatnonzero(asks), np.flatnonzero(~asks)
-        links: set[tuple[int, int]] = set()
-        if len(mine) and len(theirs):
-            every = np.concatenate([found[i] for i in theirs])
-            vocabulary, words = np.unique(every, return_inverse=True)
-            sizes = np.array([len(found[i]) for i in theirs])
-            starts = np.cumsum(sizes) - sizes
-            mark = np.zeros(len(vocabulary), np.int32)
-            for i in mine:
-                at = np.minimum(np.searchsorted(vocabulary, found[i]), len(vocabulary) - 1)
-                at = at[vocabulary[at] == found[i]]
-                mark[at] = 1
-                common = np.add.reduceat(mark[words], starts)
-                mark[at] = 0
-                linked = 100 * common >= SIMILAR * (sizes + len(found[i]) - common)
-                links |= {(int(component[i]), int(c)) for c in np.unique(component[theirs[linked]])
-                          if c != component[i]}
+        postings = Postings([np.frombuffer(s.as_py(), np.uint64) for s in table.column("shingles")])
+        links = postings.links(np.flatnonzero(asks), np.flatnonzero(~asks),
+                               table.column("component").to_numpy())
         pairs = np.array(sorted(links), np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -326,6 +356,8 @@ def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def _without_copies(docs: DataFrame, words: int) -> DataFrame:
-    dropped = materialize(group_near_copies(docs, words).where("NOT kept").select("doc_id")
-                          .distinct(), "dropped-copies")
+    with written_tables() as behind:
+        copies = group_near_copies(docs, words).where("NOT kept").select("doc_id").distinct()
+    dropped = materialize(copies, "dropped-copies")
+    delete_tables(docs.sparkSession, behind)
     return docs.join(if_small(dropped, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)

@@ -34,11 +34,11 @@ MIN_WORDS = 50
 
 # The rules: a measure from 0 to 1, higher for worse text.
 RULES = {
-    "symbols": "n_symbols / n_words / 2",
-    "repeated_words": "n_repeat_words / n_words",
-    "repeated_lines": "n_dup_lines / n_lines",
-    "capitals": "n_capitals / word_chars",
-    "exclamations": "n_exclamations / n_words",
+    "symbols": "try_divide(n_symbols, n_words) / 2",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
+    "repeated_lines": "try_divide(n_dup_lines, n_lines)",
+    "capitals": "try_divide(n_capitals, word_chars)",
+    "exclamations": "try_divide(n_exclamations, n_words)",
 }
 HIGHEST = "highest"  # names the highest step of all rules
 
@@ -167,7 +167,7 @@ def cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", risk:
               .unionByName(tests_passed(tails.where(~joint), risk / len(RULES), level / len(RULES))))
     loosest_first = (Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff"))
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    gain = (F.col("k_bad") / F.greatest("n_bad", F.lit(1)) - F.col("k") / F.col("n"))
+    gain = F.try_divide("k_bad", "n_bad") - F.try_divide("k", "n")
     ways = materialize(
         tested.withColumn("usable", F.every("passed").over(loosest_first))
         .where("usable AND k_bad > 0").withColumn("gain", gain).where("gain > 0")
@@ -226,7 +226,11 @@ def judge(measured: DataFrame, allowed: DataFrame, stratum: str = "lang") -> Dat
 
 def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
                     risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """``doc_id``, all measures, ``base_failed`` and ``kept`` for every document."""
+    """``doc_id``, all measures, ``base_failed`` and ``kept`` for every document.
+
+    A null or blank text has no words, so it fails the base rule. Each repeated row
+    is judged; an empty table gives an empty result.
+    """
     measured = materialize(measure_words(docs.select("doc_id", F.col(stratum), "text"))
                            .drop("text"), "word-measures")
     return judge(measured, materialize(cutoffs(measured, labels, stratum, risk, error), "cutoffs"),
@@ -235,7 +239,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = RISK,
               error: float = ERROR) -> DataFrame:
-    """The documents that pass, with their own columns."""
+    """The documents that pass, with their own columns. Texts without words never do."""
     packed = docs.select(F.struct("*").alias("whole"), "doc_id", F.col(stratum), "text")
     measured = materialize(measure_words(packed).drop("text"), "measured-documents")
     allowed = materialize(cutoffs(measured, labels.select("doc_id", "quality"), stratum, risk,
