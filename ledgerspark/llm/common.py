@@ -34,7 +34,7 @@ def written_tables() -> Iterator[list[str]]:
     try:
         yield paths
     finally:
-        _RECORDS.remove(paths)
+        _RECORDS.pop()  # blocks end in reverse order
 
 
 def delete_tables(spark: SparkSession, paths: list[str]) -> None:
