@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.common import delete_tables, if_small, materialize, written_tables
@@ -196,7 +196,13 @@ def open_families(met: DataFrame, compared: DataFrame, component: DataFrame) ->
     strays = materialize(apart.join(firsts, "key").where("id != a")
                          .select("a", F.col("id").alias("b")).distinct(), "strays")
     uncompared = strays.select(F.col("b").alias("id"), F.lit(True).alias("stray")).distinct()
-    members = (connected_components(near.unionByName(strays))
+    # A document can be tied to up to a hundred others. One tie to the smallest of these, and ties
+    # among them, connect the same documents; the latter repeat and so are few.
+    root = F.min("a").over(Window.partitionBy("b"))
+    ties = (near.unionByName(strays).withColumn("root", root)
+            .select(F.explode(F.array(F.struct("root", "b"), F.struct("root", F.col("a").alias("b"))))
+                    .alias("tie")).select("tie.root", "tie.b").where("root < b").distinct())
+    members = (connected_components(ties, "root", "b")
                .select(F.col("node").alias("id"), F.col("component").alias("family"))
                .join(component.select(F.col("node").alias("id"), "component"), "id", "left")
                .join(uncompared, "id", "left")
