@@ -11,7 +11,7 @@ texts.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from re import _parser as regex_parser  # the syntax tree of an expression
 
@@ -118,27 +118,61 @@ def candidates(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set("rule").alias("rules")))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def block_width(items: Column) -> Column:
+    """Items per block, so that neither the blocks nor their number get large."""
+    return F.greatest(F.ceil(F.sqrt(F.size(items))), F.lit(1)).cast("int")
+
+
+def before_each(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What all numbers before each one combine to, from 0.
+
+    A list that grows in an aggregate is copied at every step, so the numbers are
+    taken in blocks, and the blocks' results are then combined in the same way.
+    """
+    def scan(items: Column) -> Column:
+        start = F.struct(F.lit(0).alias("all"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(items, start, lambda state, x: F.struct(
+            combine(state["all"], x).alias("all"),
+            F.concat(state["before"], F.array(state["all"])).alias("before")))
+
+    def in_blocks(items: Column) -> Column:
+        width = block_width(items)
+        firsts = F.sequence(F.lit(1), F.size(items), width)
+        blocks = F.transform(firsts, lambda first: scan(F.slice(items, first, width)))
+        return bound(blocks, lambda each: F.flatten(F.zip_with(
+            each, scan(F.transform(each, lambda block: block["all"]))["before"],
+            lambda block, base: F.transform(block["before"], lambda x: combine(x, base)))))
+
+    return bound(numbers, lambda items: F.when(F.size(items) > 0, in_blocks(items))
+                 .otherwise(F.array().cast("array<int>")))
+
+
 def spans(text: Column, rule: Rule, order: int) -> Column:
     """Matches from left to right as structs ``start, rank, end, kind``, in characters."""
-    pattern = F.lit(rule.pattern)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.split(text, rule.pattern, -1)
-
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["text"])
-        span = F.struct(start.alias("start"), F.lit(order).alias("rank"), end.alias("end"),
-                        F.lit(rule.kind).alias("kind"))
-        long_enough = F.char_length(F.regexp_extract(pair["text"], rule.pattern, rule.group)) \
-            >= rule.least
-        return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["out"], F.array(span)))
-                        .otherwise(state["out"]).alias("out"))
-
-    pairs = F.zip_with(F.slice(between, 1, F.size(found)), found,
-                       lambda gap, m: F.struct(gap.alias("gap"), m.alias("text")))
-    located = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("out")), step,
-                          lambda state: state["out"])
-    return F.when(F.rlike(text, pattern), located).otherwise(F.array().cast(SPANS))
+    found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
+
+    def measure(gap: Column, match: Column) -> Column:
+        secret = F.regexp_extract(match, rule.pattern, rule.group)
+        return F.struct(F.char_length(gap).alias("gap"), F.char_length(match).alias("size"),
+                        (F.char_length(secret) >= rule.least).alias("counts"))
+
+    def locate(pairs: Column) -> Column:
+        offsets = before_each(F.transform(pairs, lambda p: p["gap"] + p["size"]),
+                              lambda a, b: a + b)
+        located = F.zip_with(pairs, offsets, lambda p, at: F.when(p["counts"], F.struct(
+            (at + p["gap"]).alias("start"), F.lit(order).alias("rank"),
+            (at + p["gap"] + p["size"]).alias("end"), F.lit(rule.kind).alias("kind"))))
+        return F.array_compact(located).cast(SPANS)
+
+    pairs = bound(found, lambda matches: F.zip_with(
+        F.slice(F.split(text, rule.pattern, -1), 1, F.size(matches)), matches, measure))
+    return F.when(F.rlike(text, F.lit(rule.pattern)), bound(pairs, locate)) \
+        .otherwise(F.array().cast(SPANS))
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -179,17 +213,28 @@ def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = MAS
 
     Overlapping spans are replaced once. A column n_chars follows the new text.
     """
-    def step(state: Column, s: Column) -> Column:
-        ahead = s["start"] >= state["at"]
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(ahead, F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1,
-                                                             s["start"] - state["at"]), F.lit(mask)))
-            .otherwise(state["out"]).alias("out"))
-
-    end = F.aggregate("found", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                      lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1,
-                                                               F.char_length("text"))))
+    def gaps(found: Column) -> Column:
+        """What lies before each secret, unless it starts inside an earlier one."""
+        ends = before_each(F.transform(found, lambda s: s["end"]), F.greatest)
+        return F.array_compact(F.zip_with(found, ends, lambda s, at: F.when(
+            s["start"] >= at, F.struct(at.alias("at"), s["start"].alias("upto")))))
+
+    def masked_part(part: Column) -> Column:
+        # Finding a character means counting from the start, so each block gets its own text.
+        first, last = part[0]["at"], F.element_at(part, -1)["upto"]
+        return bound(F.substring(F.col("text"), first + 1, last - first), lambda own: F.array_join(
+            F.transform(part, lambda g: F.concat(
+                F.substring(own, g["at"] - first + 1, g["upto"] - g["at"]), F.lit(mask))), ""))
+
+    def in_parts(all_gaps: Column) -> Column:
+        width = block_width(all_gaps)
+        return F.array_join(F.transform(
+            F.sequence(F.lit(1), F.size(all_gaps), width),
+            lambda first: bound(F.slice(all_gaps, first, width), masked_part)), "")
+
+    last_end = F.array_max(F.transform("found", lambda s: s["end"]))
+    end = F.concat(bound(gaps(F.col("found")), in_parts),
+                   F.substring(F.col("text"), last_end + 1, F.char_length("text")))
     clean = F.when(F.size("found") > 0, end).otherwise(F.col("text"))
     masked = find_secrets(docs, rules).withColumn("text", clean).drop("found")
     if "n_chars" in docs.columns:
