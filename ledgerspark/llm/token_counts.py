@@ -23,7 +23,10 @@ SPACE = "▁"  # stands for a space inside the vocabulary
 PIECES = re.compile(f"\n|[ {SPACE}]*[^ {SPACE}\n]+|[ {SPACE}]+")
 REMEMBERED = 400_000  # pieces
 CHUNK_CHARS = 2_000_000  # texts counted together
+BLOCK = 128  # characters; pieces of more than two blocks are merged in blocks
+BLOCKS_AT_ONCE = 500
 NO_RANK = np.inf
+INSIDE = -9  # no token starts at this character
 
 
 class PairRanks:
@@ -58,20 +61,86 @@ class PairRanks:
 
     def count(self, pieces: list[str]) -> np.ndarray:
         """Tokens of each piece. Characters outside the vocabulary count one per UTF-8 byte."""
+        long = [n for n, piece in enumerate(pieces) if len(piece) > 2 * BLOCK]
+        if not long:
+            return self._sums(*self._encode(pieces))
+        short = [piece if len(piece) <= 2 * BLOCK else "" for piece in pieces]
+        tokens = self._sums(*self._encode(short))
+        tokens[long] = self._count_long([pieces[n] for n in long])
+        return tokens
+
+    @staticmethod
+    def _sums(token: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        weight = np.where(token >= 0, 1, np.where(token == INSIDE, 0, -token))
+        return np.diff(np.append(0, np.cumsum(weight))[np.append(0, ends)])
+
+    @classmethod
+    def _weight(cls, token: np.ndarray) -> int:
+        return int(cls._sums(token, np.array([len(token)]))[0])
+
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol that starts at each character, or INSIDE; and where each piece ends."""
         joined = "".join(pieces).replace(" ", SPACE)
         sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
         owner = np.repeat(np.arange(len(pieces)), sizes)
         known = {c: self.symbol.get(c, -len(c.encode())) for c in set(joined)}
         symbols = np.fromiter(map(known.__getitem__, joined), dtype=np.int64, count=len(joined))
-        tokens = np.zeros(len(pieces), dtype=np.int64)
+        token = np.full(len(joined), INSIDE, dtype=np.int64)
+        place = np.arange(len(joined))
         while len(symbols):
-            symbols, owner, left_over = self._merge(symbols, owner)
-            done, who = left_over
-            np.add.at(tokens, who, np.where(done >= 0, 1, -done))
-        return tokens
+            symbols, stays, finished = self._merge(symbols, owner)
+            token[place[finished]] = symbols[finished]
+            symbols, owner, place = symbols[stays], owner[stays], place[stays]
+        return token, np.cumsum(sizes)
+
+    def _count_long(self, pieces: list[str], block: int = BLOCK) -> list[int]:
+        """Tokens of long pieces, merged in blocks that overlap by half a block.
+
+        Tokens are right for a whole text if every two neighbours are right for
+        theirs. So two blocks can be joined before any token that both contain at
+        the same place. A pattern that repeats can leave them out of step; then the
+        later block starts anew where a token of the earlier one does. If they still
+        share no token, the piece is merged in larger blocks, at last in one.
+        """
+        overlap = block // 2
+        texts = sorted({piece[at:at + block + overlap] for piece in pieces
+                        for at in range(0, max(len(piece) - overlap, 1), block)})
+        known: dict[str, np.ndarray] = {}
+        for k in range(0, len(texts), BLOCKS_AT_ONCE):
+            group = texts[k:k + BLOCKS_AT_ONCE]
+            token, ends = self._encode(group)
+            known.update(zip(group, np.split(token, ends[:-1])))
+
+        def encoded(text: str) -> np.ndarray:
+            if text not in known:
+                known[text] = self._encode([text])[0]
+            return known[text]
+
+        def count(piece: str) -> int:
+            first, cut, tokens = 0, 0, encoded(piece[:block + overlap])
+            total = 0
+            for start in range(block, len(piece) - overlap, block):
+                end = start + block + overlap
+                for at in (start, start + int(np.argmax(tokens[start - first:] != INSIDE))):
+                    later = encoded(piece[at:end])
+                    earlier = tokens[at - first:]
+                    same = (earlier == later[:len(earlier)]) & (earlier != INSIDE)
+                    if same.any():
+                        break
+                else:
+                    return self._count_long([piece], 4 * block)[0]
+                meet = at + int(np.argmax(same))
+                total += self._weight(tokens[cut - first:meet - first])
+                first, cut, tokens = at, meet, later
+            return total + self._weight(tokens[cut - first:])
+
+        return [count(piece) for piece in pieces]
 
     def _merge(self, symbols: np.ndarray, owner: np.ndarray):
-        """One round; pieces in which no pair merges leave the arrays."""
+        """One round: the new symbols, which of them stay, and which are final.
+
+        Pieces in which no pair merges are final as a whole.
+        """
         inside = owner[:-1] == owner[1:]
         rank, merged = self.look_up(symbols[:-1], symbols[1:])
         rank = np.append(np.where(inside, rank, NO_RANK), NO_RANK)
@@ -80,7 +149,7 @@ class PairRanks:
         lowest = np.minimum.reduceat(rank, starts)
         group = np.cumsum(np.append(True, owner[1:] != owner[:-1])) - 1
         active = lowest[group] < NO_RANK
-        finished = (symbols[~active], owner[~active])
+        finished = ~active
         at = np.flatnonzero(active & (rank == lowest[group]))
         if len(at):
             at = self._apart(at)
@@ -88,7 +157,7 @@ class PairRanks:
             symbols = symbols.copy()
             symbols[at] = merged[at]
             active[at + 1] = False
-        return symbols[active], owner[active], finished
+        return symbols, active, finished
 
     @staticmethod
     def _apart(at: np.ndarray) -> np.ndarray:
