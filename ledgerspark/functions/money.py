@@ -41,6 +41,18 @@ def cost(hours: Column | str, rate: Column | str) -> Column:
     return hours.cast(T.DecimalType(20, 6)) * rate.cast(T.DecimalType(17, 6))
 
 
+def plus(a: Column | str, b: Column | str) -> Column:
+    """Exact sum of two cost totals, decimal(38,12).
+
+    Spark drops the last decimal of a sum of two decimal(38,12); operands of
+    37 digits keep it.
+    """
+    wide = T.DecimalType(37, 12)
+    a = F.col(a) if isinstance(a, str) else a
+    b = F.col(b) if isinstance(b, str) else b
+    return a.cast(wide) + b.cast(wide)
+
+
 def weighted(value: Column | str, count: Column | str) -> Column:
     """Exact product of a money value and a row count.
 

@@ -10,12 +10,13 @@ run stopped before its rename left nothing visible, and rerunning it numbers
 the same lines the same way, because numbering depends only on the committed
 state and the line order.
 
-``ProjectRollup`` stores per-project labor totals as numbered versions, each
-with a marker listing the appends merged into it. A merge adds the totals of
-appends to the current version (a union and a group-by, so the null
-project id merges like any other key) and publishes a new version; merging an
-append twice is a no-op, and readers keep reading the previous version until
-the new marker exists. A run that stopped between append and merge loses
+``ProjectRollup`` stores per-project labor totals in hash buckets. Each
+numbered version has a marker that lists the appends merged into it and, for
+every bucket, the version whose files hold it. A merge reads and rewrites only
+the buckets of projects in the batch (a union and a group-by, so the null
+project id merges like any other key); the files of all other buckets stay as
+they are. Merging an append twice is a no-op, and readers keep reading the
+previous version until the new marker exists. A run that stopped between append and merge loses
 nothing: the next one merges every committed append that the marker lacks.
 """
 
@@ -24,7 +25,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import COST_TOTAL, HOURS_TOTAL, zero_if_null
@@ -100,13 +101,20 @@ def rollup_of(labor: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 class ProjectRollup:
-    """Versioned per-project labor totals, merged incrementally."""
+    """Versioned per-project labor totals, merged incrementally.
+
+    ``buckets`` is fixed when the rollup is first computed; size it so that one
+    bucket's projects make a file of a convenient size.
+    """
 
     MARKER = "_COMMITTED"
+    SCHEMA = ("project_id string, entries bigint, hours decimal(38,6), "
+              "labor_cost decimal(38,12)")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def _versions(self) -> list[int]:
         return sorted(int(n) for n in fs.list_names(self.spark, f"{self.root}/versions")
@@ -117,25 +125,47 @@ class ProjectRollup:
         versions = self._versions()
         return versions[-1] if versions else None
 
-    def merged_appends(self) -> list[int]:
+    def _marker(self) -> dict:
         v = self.current()
         if v is None:
-            return []
-        return json.loads(fs.read_text(
-            self.spark, f"{self.root}/versions/{v}/{self.MARKER}"))["merged"]
+            return {"merged": [], "count": self.buckets, "buckets": {}}
+        return json.loads(fs.read_text(self.spark, f"{self.root}/versions/{v}/{self.MARKER}"))
+
+    def merged_appends(self) -> list[int]:
+        return self._marker()["merged"]
+
+    def files(self) -> dict[str, str]:
+        """The folder that holds each bucket of the current version."""
+        return {b: f"{self.root}/versions/{v}/bucket={b}"
+                for b, v in self._marker()["buckets"].items()}
+
+    def read(self, buckets: list[str] | None = None) -> DataFrame:
+        """The whole rollup, or only some of its buckets."""
+        paths = [p for b, p in self.files().items() if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return self.spark.read.schema(self.SCHEMA).parquet(*paths)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/versions/{self.current()}")
+    @staticmethod
+    def _bucket(count: int) -> Column:
+        return F.pmod(F.xxhash64("project_id"), F.lit(count)).cast("int").alias("bucket")
 
     def _publish(self, df: DataFrame, merged: list[int]) -> None:
+        """Write the given projects' buckets and keep the files of all others."""
+        marker = self._marker()
         # Number past every folder, marked or not: a run that stopped before
         # writing its marker left a folder that no reader will ever use.
         existing = [int(n) for n in fs.list_names(self.spark, f"{self.root}/versions")
                     if n.isdigit()]
         v = max(existing) + 1 if existing else 0
         path = f"{self.root}/versions/{v}"
-        df.write.parquet(path)
-        fs.write_text(self.spark, f"{path}/{self.MARKER}", json.dumps({"merged": merged}))
+        (df.select("*", self._bucket(marker["count"])).repartition("bucket")
+         .write.partitionBy("bucket").parquet(path))
+        written = [n.split("=", 1)[1] for n in fs.list_names(self.spark, path)
+                   if n.startswith("bucket=")]
+        fs.write_text(self.spark, f"{path}/{self.MARKER}", json.dumps(
+            {"merged": merged, "count": marker["count"],
+             "buckets": marker["buckets"] | {b: v for b in written}}))
 
     def initialize(self, labor: DataFrame, employees: DataFrame) -> None:
         """Compute the rollup from all labor, once."""
@@ -156,7 +186,9 @@ class ProjectRollup:
 
     def _add(self, appended: DataFrame, numbers: list[int], employees: DataFrame) -> None:
         delta = rollup_of(appended.select(*LABOR_NAMES), employees)
-        combined = (self.read().unionByName(delta).groupBy("project_id")
+        touched = [str(r[0]) for r in
+                   appended.select(self._bucket(self._marker()["count"])).distinct().collect()]
+        combined = (self.read(touched).unionByName(delta).groupBy("project_id")
                     .agg(F.sum("entries").alias("entries"),
                          F.sum("hours").cast(HOURS_TOTAL).alias("hours"),
                          F.sum("labor_cost").cast(COST_TOTAL).alias("labor_cost")))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import analytics, checks, quality
+from ledgerspark.operators import analytics, checks, quality, repairs
 from ledgerspark.schema import Tables
 from ledgerspark.session import new_run_dir
+from ledgerspark.sources import fs
 
 
 def validate_tables(spark: SparkSession, tables_dir: str,
@@ -61,6 +62,29 @@ def quarantine_labor_rows(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
+def repair_labor_entries(spark: SparkSession, tables_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Correct misspelt ids, drop entries submitted twice and publish the repaired labor.
+
+    ``<out_dir>/repaired`` gets the tables ``labor``, ``removed`` (with the
+    labor_id kept in an entry's place) and ``replaced`` (old and new ids). They
+    are written elsewhere first and appear together, or not at all.
+    """
+    out_dir = out_dir or new_run_dir(spark, "repair")
+    staging = new_run_dir(spark, "repair-staging")
+    repairs.repaired_labor(Tables.read(spark, tables_dir)).write.parquet(f"{staging}/entries")
+    repaired = spark.read.parquet(f"{staging}/entries")
+    repairs.removed_entries(repaired).write.parquet(f"{staging}/out/removed")
+    repairs.replaced_ids(repaired).write.parquet(f"{staging}/out/replaced")
+    repairs.kept_entries(repaired).write.parquet(f"{staging}/out/labor")
+    fs.mkdirs(spark, out_dir)
+    published = fs.rename(spark, f"{staging}/out", f"{out_dir}/repaired")
+    fs.delete_own(spark, staging)
+    if not published:
+        raise FileExistsError(f"{out_dir}/repaired exists already")
+    return spark.read.parquet(f"{out_dir}/repaired/labor")
+
+
 def duplicate_labor_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries submitted more than once under different labor_ids."""
     return quality.duplicate_labor_entries(Tables.read(spark, tables_dir))

@@ -134,6 +134,29 @@ def test_append_is_exactly_once_and_rollup_merge_is_idempotent(spark, scratch):
             merged[key]["entries"], merged[key]["hours"], merged[key]["labor_cost"])
 
 
+def test_merge_rewrites_only_the_buckets_of_its_projects(spark, scratch):
+    import glob
+
+    from ledgerspark.schema import LABOR
+    t = Tables.read(spark, data_dir("sf0.001"))
+    rollup = ledger.ProjectRollup(spark, f"{scratch}/rollup", buckets=8)
+    rollup.initialize(t.labor, t.employees)
+    before = rollup.files()
+    assert len(before) == 8
+    names = {b: sorted(glob.glob(f"{p}/*")) for b, p in before.items()}
+    one = t.projects.first()["project_id"]
+    # Made-up entries: one of a stored project, one without a project.
+    batch = spark.createDataFrame([(10**9, one, "nobody", None, D(2), None),
+                                   (10**9 + 1, None, "nobody", None, D(3), None)], LABOR)
+    rollup.merge(1, batch, t.employees)
+    after = rollup.files()
+    changed = {b for b in after if after[b] != before[b]}
+    assert 1 <= len(changed) <= 2
+    assert all(sorted(glob.glob(f"{after[b]}/*")) == names[b] for b in set(after) - changed)
+    want = ledger.rollup_of(t.labor.unionByName(batch), t.employees).collect()
+    assert sorted(map(tuple, rollup.read().collect()), key=str) == sorted(map(tuple, want), key=str)
+
+
 def test_interrupted_append_leaves_nothing_visible(spark, scratch):
     folder = data_dir("sf0.001")
     t = Tables.read(spark, folder)
