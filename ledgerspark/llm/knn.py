@@ -24,6 +24,7 @@ from ledgerspark.llm.common import if_small, materialize
 QUERIES_PER_GROUP = 1024
 MAX_GROUPS = 4096  # pivots held by every task
 BLOCK_ROWS = 16_384  # data vectors that one task compares with a group's queries at once
+CELLS = 4_000_000  # scores of vectors with pivots that one task holds in a matrix
 SLACK = 1e-9  # relative, for rounding in the bounds
 
 
@@ -43,6 +44,14 @@ def usable(table: DataFrame, key: str, vector: str) -> DataFrame:
         F.col(key).cast("long").alias("id"), v.alias("v"))
 
 
+def slices(batches: Iterator[pa.RecordBatch], pivots: int) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that the scores of their rows with all pivots stay within ``CELLS``."""
+    rows = max(1, CELLS // pivots)
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def one_per_id(table: DataFrame) -> DataFrame:
     """``id, v`` with one row per id: the smallest of its vectors, compared component by component."""
     repeated = materialize(table.groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
@@ -88,7 +97,7 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 5,
             [], "query_id long, rank int, vec_id long, score double")
 
     def group_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, len(pivots)):
             group, distance = nearest(matrix(batch.column("v"), width), pivots)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("v"), pa.array(group), pa.array(distance)],
@@ -108,7 +117,7 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 5,
     def lower_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The k + 1 best scores that every query of a group is sure to reach in this task."""
         best = np.full((k + 1, len(pivots)), -np.inf)
-        for batch in batches:
+        for batch in slices(batches, len(pivots)):
             centre, spread = scores(batch)
             best = -np.sort(-np.vstack([best, centre - spread]), axis=0)[:k + 1]
         yield pa.RecordBatch.from_arrays(
@@ -124,7 +133,7 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 5,
         bound[g] = b
 
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, len(pivots)):
             centre, spread = scores(batch)
             reach = centre + spread + SLACK * (np.abs(centre) + spread + 1)
             row, group = np.nonzero((reach >= bound) & (members > 0))

@@ -222,12 +222,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOC
 
 def learn(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS,
           most_bytes: int = TRAINING_BYTES) -> LineField:
-    """Train on a bounded sample. Without labels of both kinds, every text scores one half."""
+    """Train on a bounded sample: a text that would take it past ``most_bytes`` is left out.
+
+    Without labels of both kinds, every text scores one half.
+    """
     texts, good, held = [], [], 0
     for row in training_sample(docs, labels, most).toLocalIterator():
+        if held + len(row["text"]) > most_bytes:
+            continue
         held += len(row["text"])
-        if held > most_bytes and texts:
-            break
         texts.append(bytes(row["text"]))
         good.append(int(row["good"]))
     if len(set(good)) < 2:
