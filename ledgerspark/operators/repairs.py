@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.quality import KEY_VARIANT_MATCHES_SQL, key_variant_matches, labor_entries
+from ledgerspark.operators.quality import KEY_VARIANT_MATCHES_SQL, key_variant_matches
 from ledgerspark.schema import Tables
 
 CONTENT = ["project_id", "employee_id", "work_date", "hours", "notes"]
 
 
-def repaired_labor(t: Tables) -> DataFrame:
+def repaired_labor(t: Tables, matches: DataFrame | None = None) -> DataFrame:
     """Every entry with its corrected ids, and the entry that is kept in its place.
 
     ``raw_project_id`` and ``raw_employee_id`` are the ids before the repair.
     ``kept_id`` is the lowest labor_id among entries that are then equal in all
     other columns (null equals null), ``removed_entries`` the number of others.
+    ``matches`` is the result of ``key_variant_matches`` if it has been written: the
+    planner then knows its size and need not shuffle labor to correct the ids.
     """
-    entries = labor_entries(t.labor).drop("copies")
-    matches = key_variant_matches(t)
+    entries = t.labor
+    matches = key_variant_matches(t) if matches is None else matches
     for column in ("project_id", "employee_id"):
         fixes = matches.where(F.col("column_name") == column).select(
             F.col("raw_value").alias(f"raw_{column}"), "matched_value")
@@ -27,17 +29,12 @@ def repaired_labor(t: Tables) -> DataFrame:
                    .join(fixes, f"raw_{column}", "left")
                    .withColumn(column, F.coalesce("matched_value", f"raw_{column}"))
                    .drop("matched_value"))
-    # Only entries whose hash occurs again are grouped by their texts.
-    hashed = entries.withColumn("hash", F.xxhash64(*CONTENT))
-    again = (hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"))
-    groups = (hashed.join(again, "hash", "left_semi").groupBy(*CONTENT)
-              .agg(F.min("labor_id").alias("first_id"), (F.count(F.lit(1)) - 1).alias("others"))
-              .where("others > 0"))
-    e, g = entries.alias("e"), groups.alias("g")
-    same = [F.col(f"e.{c}").eqNullSafe(F.col(f"g.{c}")) for c in CONTENT]
-    return e.join(g, same, "left").select(
-        "e.*", F.coalesce("first_id", "labor_id").alias("kept_id"),
-        F.coalesce("others", F.lit(0)).cast("bigint").alias("removed_entries"))
+    # Labor moves once: copies of an entry and entries submitted twice are equal in
+    # these columns, so both meet in the same partition.
+    equal = Window.partitionBy(*CONTENT)
+    return (entries.repartition(*CONTENT).distinct()
+            .withColumn("kept_id", F.min("labor_id").over(equal))
+            .withColumn("removed_entries", F.count(F.lit(1)).over(equal) - 1))
 
 
 def replaced_ids(repaired: DataFrame) -> DataFrame:

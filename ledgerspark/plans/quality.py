@@ -72,7 +72,10 @@ def repair_labor_entries(spark: SparkSession, tables_dir: str,
     """
     out_dir = out_dir or new_run_dir(spark, "repair")
     staging = new_run_dir(spark, "repair-staging")
-    repairs.repaired_labor(Tables.read(spark, tables_dir)).write.parquet(f"{staging}/entries")
+    t = Tables.read(spark, tables_dir)
+    quality.key_variant_matches(t).write.parquet(f"{staging}/matches")
+    matches = spark.read.parquet(f"{staging}/matches")
+    repairs.repaired_labor(t, matches).write.parquet(f"{staging}/entries")
     repaired = spark.read.parquet(f"{staging}/entries")
     repairs.removed_entries(repaired).write.parquet(f"{staging}/out/removed")
     repairs.replaced_ids(repaired).write.parquet(f"{staging}/out/replaced")

@@ -9,6 +9,7 @@ from dataclasses import replace
 from decimal import Decimal as D
 
 from ledgerspark.operators import accounting, repairs
+from ledgerspark.operators.quality import key_variant_matches
 from ledgerspark.schema import LABOR_UPLOADS, TABLE_SCHEMAS, Tables
 
 
@@ -107,3 +108,13 @@ def test_repair_is_complete_and_stable(spark):
         (1, "project_id", " p ", "P"), (3, "employee_id", "E ", "e")]
     again = repairs.repaired_labor(replace(t, labor=kept.select(*t.labor.columns)))
     assert repairs.removed_entries(again).count() == repairs.replaced_ids(again).count() == 0
+
+
+def test_repair_shuffles_labor_once(spark, scratch, capsys):
+    t = tables(spark, labor=[(1, "p", "e", "d", D(1), None), (2, "P", "e", "d", D(1), None)],
+               projects=[project("P", None, None, None)], employees=[("e", "E", "d", None)])
+    key_variant_matches(t).write.parquet(f"{scratch}/matches")
+    repaired = repairs.repaired_labor(t, spark.read.parquet(f"{scratch}/matches"))
+    repaired.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert [(r["labor_id"], r["kept_id"]) for r in repaired.orderBy("labor_id").collect()] == [(1, 1), (2, 1)]
