@@ -14,7 +14,7 @@ label is then the smallest node of the component.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.session import work_root
@@ -56,17 +56,15 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
 def connected_projects(labor: DataFrame) -> DataFrame:
     """``project_id, cluster_id, cluster_size`` for every non-null labor project_id.
 
-    Projects and employees are the nodes, with one edge per distinct pair in
-    labor. Project nodes sort before employee nodes, so a cluster is named
-    after its smallest project. A project without any known employee is a
-    cluster of one.
+    An employee's projects are all linked to the smallest of them. Staff who share
+    it give the same links, so there are far fewer of these than pairs of project
+    and employee. A project without any known employee is linked to itself.
     """
-    project = F.concat(F.lit("0"), "project_id")
-    staff = F.coalesce(F.concat(F.lit("1"), "employee_id"), project)
-    edges = (labor.where(F.col("project_id").isNotNull())
-             .select(project.alias("a"), staff.alias("b")))
-    labels = (connected_components(edges).where(F.col("node").startswith("0"))
-              .select(F.expr("substring(node, 2)").alias("project_id"),
-                      F.expr("substring(component, 2)").alias("cluster_id")))
+    staff = Window.partitionBy("employee_id", F.when(F.col("employee_id").isNull(), F.col("project_id")))
+    links = (labor.where(F.col("project_id").isNotNull()).select("project_id", "employee_id")
+             .repartition("employee_id").distinct()
+             .select(F.min("project_id").over(staff).alias("a"), F.col("project_id").alias("b")))
+    labels = connected_components(links).select(F.col("node").alias("project_id"),
+                                                F.col("component").alias("cluster_id"))
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "cluster_id").select("project_id", "cluster_id", "cluster_size")

@@ -141,6 +141,17 @@ def test_clusters_on_a_chain(spark):
     assert got["P12"] == ("P01", 12) and got["Q01"] == ("Q01", 1)
 
 
+def test_staff_on_the_same_projects_add_no_links(spark, monkeypatch):
+    rows = [(i, f"P{i % 3}", f"E{i // 3}", None, None, None) for i in range(300)]
+    seen = []
+    components = graph.connected_components
+    monkeypatch.setattr(graph, "connected_components",
+                        lambda links: seen.append(links.distinct().count()) or components(links))
+    got = graph.connected_projects(spark.createDataFrame(rows, LABOR)).collect()
+    assert sorted(map(tuple, got)) == [("P0", "P0", 3), ("P1", "P0", 3), ("P2", "P0", 3)]
+    assert seen == [3]
+
+
 def test_department_variants_brute_force(odd):
     raw = Counter()
     for p in odd.projects.collect():
