@@ -110,7 +110,10 @@ def cross_department_labor(t: Tables) -> DataFrame:
 
 
 def labor_outside_project_dates(t: Tables) -> DataFrame:
-    """Entries dated before their project started or after it ended."""
+    """Entries dated before their project started or after it ended.
+
+    Projects are hashed, so that the entries of a busy one need not be sorted in one task.
+    """
     projects = (t.projects.select("project_id", "start_date", "end_date")
                 .withColumn("start", iso_date("start_date"))
                 .withColumn("end", iso_date("end_date"))
@@ -126,15 +129,19 @@ def labor_outside_project_dates(t: Tables) -> DataFrame:
 
 
 def labor_after_agreement_end(t: Tables) -> DataFrame:
-    """Labor charged to a project after its latest agreement ended."""
+    """Labor charged to a project after its latest agreement ended.
+
+    Labor is totalled per day first, so a busy project meets its agreements as a few days.
+    """
     ends = (t.funding_agreements.withColumn("end", iso_date("end_date"))
             .where(F.col("end").isNotNull())
             .groupBy("project_id").agg(F.max("end").alias("end")))
-    late = _dated(t.labor).join(ends, "project_id").where(F.col("day") > F.col("end"))
-    totals = labor_totals(late, t.employees, ["project_id", "end"])
-    return totals.select("project_id", F.date_format("end", "yyyy-MM-dd").alias("agreement_end"),
-                         F.col("rows").alias("entries"), cents("hours").alias("hours"),
-                         cents("labor_cost").alias("labor_cost"))
+    daily = labor_totals(_dated(t.labor).where(F.col("project_id").isNotNull()), t.employees,
+                         ["project_id", "day"])
+    late = daily.join(ends, "project_id").where(F.col("day") > F.col("end"))
+    return (late.groupBy("project_id", F.date_format("end", "yyyy-MM-dd").alias("agreement_end"))
+            .agg(F.sum("rows").alias("entries"), cents(F.sum("hours")).alias("hours"),
+                 cents(F.sum("labor_cost")).alias("labor_cost")))
 
 
 def agreement_type_summary(t: Tables) -> DataFrame:

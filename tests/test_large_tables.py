@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerspark.operators import checks
+from ledgerspark.operators import analytics, checks
 from ledgerspark.schema import TABLE_SCHEMAS, Tables
 
 
@@ -16,3 +16,8 @@ def plan_of(df):
 
 def test_references_are_counted_before_they_meet_their_parents(spark):
     assert "LeftAnti" not in plan_of(checks.check_foreign_keys(no_rows(spark)))
+
+
+def test_labor_is_totalled_before_it_meets_agreements(spark):
+    plan = plan_of(analytics.labor_after_agreement_end(no_rows(spark)))
+    assert "sum(hours" in plan[plan.index("Join Inner"):]
