@@ -119,7 +119,7 @@ def labor_outside_project_dates(t: Tables) -> DataFrame:
                 .withColumn("end", iso_date("end_date"))
                 .where(F.col("start").isNotNull() & F.col("end").isNotNull())
                 .distinct())
-    paired = _dated(t.labor).join(projects, "project_id")
+    paired = _dated(t.labor).join(projects.hint("shuffle_hash"), "project_id")
     side = (F.when(F.col("day") < F.col("start"), F.lit("before_start"))
             .when(F.col("day") > F.col("end"), F.lit("after_end")))
     return (paired.withColumn("side", side).where(F.col("side").isNotNull())

@@ -21,3 +21,7 @@ def test_references_are_counted_before_they_meet_their_parents(spark):
 def test_labor_is_totalled_before_it_meets_agreements(spark):
     plan = plan_of(analytics.labor_after_agreement_end(no_rows(spark)))
     assert "sum(hours" in plan[plan.index("Join Inner"):]
+
+
+def test_entries_of_a_busy_project_are_not_sorted(spark):
+    assert "strategy=shuffle_hash" in plan_of(analytics.labor_outside_project_dates(no_rows(spark)))
