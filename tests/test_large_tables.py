@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerspark.operators import analytics, checks
+from ledgerspark.operators import analytics, checks, screening
 from ledgerspark.schema import TABLE_SCHEMAS, Tables
 
 
@@ -25,3 +25,18 @@ def test_labor_is_totalled_before_it_meets_agreements(spark):
 
 def test_entries_of_a_busy_project_are_not_sorted(spark):
     assert "strategy=shuffle_hash" in plan_of(analytics.labor_outside_project_dates(no_rows(spark)))
+
+
+def test_labor_is_screened_without_a_shuffle(spark, scratch):
+    labor = spark.createDataFrame(
+        [("P1", "E1", "2025-01-01", "1", ""), ("P2", "E1", "2025-01-01", "2", ""), (None, "E2", "", "3", "")],
+        "project_id string, employee_id string, work_date string, hours string, notes string")
+    unknown = {}
+    for key, known in (("project_id", "P1"), ("employee_id", "E1")):
+        parents = spark.createDataFrame([(known,)], f"{key} string")
+        screening.unknown_values(labor, key, parents).write.parquet(f"{scratch}/{key}")
+        unknown[key] = spark.read.parquet(f"{scratch}/{key}")
+    screened = screening.screen(labor, "labor", unknown)
+    assert "hashpartitioning" not in screened._jdf.queryExecution().executedPlan().toString()
+    assert {r["hours"]: r["reasons"] for r in screened.collect()} == {
+        "1": [], "2": ["unknown_project_id"], "3": ["null_project_id", "unknown_employee_id"]}
