@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ledgerspark.operators import analytics, checks, screening
+from ledgerspark.operators.rollups import rates_fit_broadcast
 from ledgerspark.schema import TABLE_SCHEMAS, Tables
 
 
@@ -40,3 +43,11 @@ def test_labor_is_screened_without_a_shuffle(spark, scratch):
     assert "hashpartitioning" not in screened._jdf.queryExecution().executedPlan().toString()
     assert {r["hours"]: r["reasons"] for r in screened.collect()} == {
         "1": [], "2": ["unknown_project_id"], "3": ["null_project_id", "unknown_employee_id"]}
+
+
+def test_rates_of_many_employees_are_broadcast(spark):
+    session = spark.newSession()
+    employees = session.range(200_000).select(F.format_string("E-%08d", "id").alias("employee_id"))
+    assert rates_fit_broadcast(employees)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    assert not rates_fit_broadcast(employees)
