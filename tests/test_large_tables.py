@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import analytics, checks, screening
+from ledgerspark.operators import accounting, analytics, checks, screening
 from ledgerspark.operators.rollups import rates_fit_broadcast
 from ledgerspark.schema import TABLE_SCHEMAS, Tables
 
@@ -51,3 +51,7 @@ def test_rates_of_many_employees_are_broadcast(spark):
     assert rates_fit_broadcast(employees)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
     assert not rates_fit_broadcast(employees)
+
+
+def test_drawdown_takes_rates_to_the_labor(spark):
+    assert "strategy=broadcast" in plan_of(accounting.funding_drawdown(no_rows(spark.newSession())))
