@@ -17,8 +17,9 @@ from ledgerspark.schema import Tables, read_uploads
 from ledgerspark.session import new_run_dir
 from ledgerspark.sources.csv import READ_OPTIONS, write_single_csv
 
+# The hint keeps the entries of a busy project from being sorted in one task.
 DEFAULT_STATEMENT = """
-SELECT p.department, COUNT(DISTINCT p.project_id) AS projects, SUM(l.hours) AS hours
+SELECT /*+ SHUFFLE_HASH(p) */ p.department, COUNT(DISTINCT p.project_id) AS projects, SUM(l.hours) AS hours
 FROM projects AS p JOIN labor AS l ON p.project_id = l.project_id
 GROUP BY p.department
 """

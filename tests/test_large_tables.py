@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import accounting, analytics, checks, screening
 from ledgerspark.operators.rollups import rates_fit_broadcast
+from ledgerspark.plans import storage, store
 from ledgerspark.schema import TABLE_SCHEMAS, Tables
 
 
@@ -55,3 +56,8 @@ def test_rates_of_many_employees_are_broadcast(spark):
 
 def test_drawdown_takes_rates_to_the_labor(spark):
     assert "strategy=broadcast" in plan_of(accounting.funding_drawdown(no_rows(spark.newSession())))
+
+
+def test_default_statement_does_not_sort_a_busy_project(spark):
+    assert "strategy=shuffle_hash" in plan_of(
+        store.ad_hoc_sql(spark, no_rows(spark), storage.DEFAULT_STATEMENT))
