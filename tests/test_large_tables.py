@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import accounting, analytics, checks, screening
+from ledgerspark.operators import accounting, analytics, checks, projections, screening
 from ledgerspark.operators.rollups import rates_fit_broadcast
 from ledgerspark.plans import storage, store
 from ledgerspark.schema import TABLE_SCHEMAS, Tables
@@ -61,3 +61,11 @@ def test_drawdown_takes_rates_to_the_labor(spark):
 def test_default_statement_does_not_sort_a_busy_project(spark):
     assert "strategy=shuffle_hash" in plan_of(
         store.ad_hoc_sql(spark, no_rows(spark), storage.DEFAULT_STATEMENT))
+
+
+def test_anomalies_join_labor_once_per_key(spark, scratch):
+    t = no_rows(spark)
+    for name, df in t.as_dict().items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    plan = plan_of(projections.anomalous_time_entries(Tables.read(spark, scratch)))
+    assert plan.count("Join LeftOuter") == 3
