@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import accounting, analytics, checks, projections, screening
 from ledgerspark.operators.rollups import rates_fit_broadcast
 from ledgerspark.plans import storage, store
-from ledgerspark.schema import TABLE_SCHEMAS, Tables
+from ledgerspark.schema import LABOR, TABLE_SCHEMAS, Tables, read_table
+from ledgerspark.session import TASK_SIZES
 
 
 def no_rows(spark):
@@ -69,3 +70,14 @@ def test_anomalies_join_labor_once_per_key(spark, scratch):
         df.write.parquet(f"{scratch}/{name}.parquet")
     plan = plan_of(projections.anomalous_time_entries(Tables.read(spark, scratch)))
     assert plan.count("Join LeftOuter") == 3
+
+
+def test_reading_tables_bounds_the_rows_of_a_task(spark, scratch):
+    spark.createDataFrame([], LABOR).write.parquet(f"{scratch}/labor")
+    fresh, sized = spark.newSession(), spark.newSession()
+    files = "spark.sql.files.maxPartitionBytes"
+    sized.conf.set(files, "64m")
+    for session in (fresh, sized):
+        read_table(session, f"{scratch}/labor", LABOR)
+    assert {k: fresh.conf.get(k) for k in TASK_SIZES} == TASK_SIZES
+    assert sized.conf.get(files) == "64m"
