@@ -81,3 +81,13 @@ def test_reading_tables_bounds_the_rows_of_a_task(spark, scratch):
         read_table(session, f"{scratch}/labor", LABOR)
     assert {k: fresh.conf.get(k) for k in TASK_SIZES} == TASK_SIZES
     assert sized.conf.get(files) == "64m"
+
+
+def test_groups_of_a_large_table_are_spread_over_more_tasks(spark, scratch):
+    """A shuffle has as many tasks as its size asks for, not only the session's eight partitions."""
+    session = spark.newSession()
+    for key in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{key}", "16k")
+    session.range(400_000).select(F.col("id").alias("labor_id")).write.parquet(f"{scratch}/labor")
+    counts = read_table(session, f"{scratch}/labor", LABOR).groupBy("labor_id").count()
+    assert counts.select(F.spark_partition_id()).distinct().count() > 8
