@@ -9,6 +9,7 @@ from ledgerspark.operators.rollups import rates_fit_broadcast
 from ledgerspark.plans import storage, store
 from ledgerspark.schema import LABOR, TABLE_SCHEMAS, Tables, read_table
 from ledgerspark.session import TASK_SIZES
+from ledgerspark.sources.csv import read_csv_text
 
 
 def no_rows(spark):
@@ -91,3 +92,10 @@ def test_groups_of_a_large_table_are_spread_over_more_tasks(spark, scratch):
     session.range(400_000).select(F.col("id").alias("labor_id")).write.parquet(f"{scratch}/labor")
     counts = read_table(session, f"{scratch}/labor", LABOR).groupBy("labor_id").count()
     assert counts.select(F.spark_partition_id()).distinct().count() > 8
+
+
+def test_reading_csv_files_bounds_the_rows_of_a_task(spark, scratch):
+    fresh = spark.newSession()
+    fresh.createDataFrame([("P1",)], "project_id string").write.option("header", True).csv(f"{scratch}/projects.csv")
+    read_csv_text(fresh, f"{scratch}/projects.csv")
+    assert {k: fresh.conf.get(k) for k in TASK_SIZES} == TASK_SIZES
