@@ -113,8 +113,8 @@ class Aligner:
 
     MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_group_links", "spoiled")
 
-    def __init__(self, tokenizers: Tokenizers, write_groups: bool):
-        self.tokenizers, self.write_groups = tokenizers, write_groups
+    def __init__(self, tokenizers: Tokenizers):
+        self.tokenizers = tokenizers
         self.forget()
 
     def forget(self) -> None:
@@ -159,8 +159,7 @@ class Aligner:
             groups, links, sharing, ~np.array(whole)], axis=1).astype(np.int64)])
         self.links = Rows.of(np.concatenate([self.links.sizes(), links]), np.concatenate(
             [self.links.columns, ids[0][left] * self.tokenizers.width + ids[1][overlap.columns]]))
-        if self.write_groups:
-            self.groups += self._write(ids, members, groups)
+        self.groups += self._write(ids, members, groups)
 
     @staticmethod
     def _write(ids: list[np.ndarray], members: list[Rows], groups: np.ndarray) -> list[str]:
@@ -206,9 +205,8 @@ class Slice:
         return row, pair, np.add.reduceat(times, first) if len(first) else times
 
 
-def _slices(batches: Iterator[pa.RecordBatch], files: tuple[str, str],
-            write_groups: bool) -> Iterator[Slice]:
-    aligner = Aligner(Tokenizers(*files), write_groups)
+def _slices(batches: Iterator[pa.RecordBatch], files: tuple[str, str]) -> Iterator[Slice]:
+    aligner = Aligner(Tokenizers(*files))
     for batch in batches:
         texts, pieces, start = [], 0, 0
         for text in batch.column("text"):
@@ -225,22 +223,27 @@ def _slices(batches: Iterator[pa.RecordBatch], files: tuple[str, str],
 
 
 def _measure(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
-    """Rows of two kinds: a document's measures, and in how many documents a ``pair`` was met."""
+    """Rows of two kinds: a document's measures with its linked pairs of ids and how ``times`` often
+    it links each, and in how many documents a ``pair`` was met."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     counts = [*Aligner.MEASURES[:-1]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = met = np.zeros(0, np.int64)
         empty = None
-        for part in _slices(batches, files, True):
+        for part in _slices(batches, files):
             rows = part.rows
             empty = rows.slice(0, 0)
+            row, new, times = part.pairs()
+            offsets = pa.array(np.searchsorted(row, np.arange(rows.num_rows + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), rows.column("version"),
                  *[pa.array(part.measures[:, i]) for i in range(len(counts))],
-                 pa.array(part.groups(), pa.string()), *[pa.nulls(rows.num_rows, pa.int64())] * 2],
+                 pa.array(part.groups(), pa.string()),
+                 pa.ListArray.from_arrays(offsets, pa.array(new)),
+                 pa.ListArray.from_arrays(offsets, pa.array(times, pa.int64())),
+                 *[pa.nulls(rows.num_rows, pa.int64())] * 2],
                 names=names)
-            new = part.pairs()[1]
             pairs, at = np.unique(np.concatenate([pairs, new]), return_inverse=True)
             met = np.bincount(at, np.concatenate([met, np.ones(len(new))])).astype(np.int64)
             if len(pairs) > SMALL_PAIRS:
@@ -251,29 +254,18 @@ def _measure(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
 
     def tally(rows: pa.RecordBatch, pairs: np.ndarray, met: np.ndarray) -> pa.RecordBatch:
         blank = [pa.nulls(len(pairs), t) for t in
-                 [rows.schema.field("doc_id").type] + [pa.int64()] * (1 + len(counts)) + [pa.string()]]
+                 [rows.schema.field("doc_id").type] + [pa.int64()] * (1 + len(counts))
+                 + [pa.string()] + [pa.list_(pa.int64())] * 2]
         return pa.RecordBatch.from_arrays([*blank, pa.array(pairs), pa.array(met)], names=names)
 
-    names = ["doc_id", "version", *counts, "groups_sha256", "pair", "docs"]
+    names = ["doc_id", "version", *counts, "groups_sha256", "pairs", "times", "pair", "docs"]
     return docs.mapInArrow(run, f"doc_id {kind}, version long, " + "".join(f"{c} long, " for c in counts)
-                           + "groups_sha256 string, pair long, docs long")
+                           + "groups_sha256 string, pairs array<long>, times array<long>, pair long, docs long")
 
 
-def _linked(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
+def _linked(measured: DataFrame) -> DataFrame:
     """``doc_id, version, pair, times``: how often each document links each pair of ids."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches, files, False):
-            row, pair, times = part.pairs()
-            offsets = pa.array(np.searchsorted(row, np.arange(part.rows.num_rows + 1)), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [part.rows.column("doc_id"), part.rows.column("version"),
-                 pa.ListArray.from_arrays(offsets, pa.array(pair)),
-                 pa.ListArray.from_arrays(offsets, pa.array(times, pa.int64()))],
-                names=["doc_id", "version", "pairs", "times"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    lists = docs.mapInArrow(run, f"doc_id {kind}, version long, pairs array<long>, times array<long>")
-    return (lists.select("doc_id", "version", F.explode(F.arrays_zip("pairs", "times")).alias("one"))
+    return (measured.select("doc_id", "version", F.explode(F.arrays_zip("pairs", "times")).alias("one"))
             .select("doc_id", "version", F.col("one.pairs").alias("pair"), "one.times"))
 
 
@@ -299,11 +291,11 @@ def align_documents(docs: DataFrame, vocabulary: str | None = None,
     pairs = materialize(counts.withColumn("best", F.col("docs") == F.max("docs").over(partners)),
                         "token-pairs")
     # Repeated rows are added together here, so each gets its part.
-    sums = (_linked(texts, files).join(if_small(pairs, SMALL_PAIRS), "pair")
+    sums = (_linked(measured).join(if_small(pairs, SMALL_PAIRS), "pair")
             .groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of"))
             .agg(F.sum("times").alias("times"), F.sum(F.expr("times * docs")).alias("count_sum"),
                  F.sum(F.expr("IF(best, times, 0L)")).alias("n_best")))
-    whole = measured.where("pair IS NULL")
+    whole = measured.where("pair IS NULL").drop("pairs", "times")
     return (whole.join(sums, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")),
                        "left")
             .select("doc_id", "n_a", "n_b", "n_groups", "n_links",

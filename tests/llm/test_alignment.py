@@ -85,6 +85,12 @@ def test_repeated_rows_count_each(table, monkeypatch):
     assert alignment.align_documents(df.limit(0)).count() == 0
 
 
+def test_texts_are_tokenized_once(table):
+    """The returned table reads the pairs of ids that the first pass has written."""
+    df = alignment.align_documents(table([(1, "one text")], "doc_id long, text string"))
+    assert "MapInArrow" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_product_of_rows():
     left = alignment.Rows.of(np.array([2, 0, 1]), np.array([0, 2, 1]))
     right = alignment.Rows.of(np.array([2, 1, 2]), np.array([0, 3, 1, 1, 3]))
